@@ -11,14 +11,15 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if root and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -27,10 +28,20 @@ def shared_root(spark: SparkSession) -> str:
             )
         root = tempfile.mkdtemp(prefix="forumops-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan reads one intermediate result twice and that result must be the same
+    both times (for example ids from ``monotonically_increasing_id``).
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
