@@ -14,8 +14,9 @@ from forumops.plans.comments import activity_report_lines
 from forumops.plans.users import counter_report_lines
 from forumops.sources import sinks, xml_dump
 from forumops.sources.tables import COMMENTS, POSTS, read_table
+from forumops.sources.tables import flat_schema
 
-DUMP_USERS = T.StructType.fromDDL(
+DUMP_USERS = flat_schema(
     "Id bigint, Reputation int, CreationDate timestamp_ntz, DisplayName string, "
     "LastAccessDate timestamp_ntz, Location string"
 )

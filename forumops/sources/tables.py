@@ -5,17 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-USERS = T.StructType.fromDDL(
+
+_TYPES = {
+    "bigint": T.LongType, "int": T.IntegerType, "string": T.StringType, "double": T.DoubleType,
+    "boolean": T.BooleanType, "date": T.DateType, "timestamp_ntz": T.TimestampNTZType,
+    "timestamp": T.TimestampType,
+}
+
+
+def flat_schema(spec: str) -> T.StructType:
+    """``"Id bigint, Text string"`` → a nullable StructType (flat fields only)."""
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name]()))
+    return T.StructType(fields)
+
+USERS = flat_schema(
     "Id bigint, Reputation int, CreationDate timestamp_ntz, DisplayName string, "
     "LastAccessDate timestamp_ntz, Location string, Views int"
 )
-POSTS = T.StructType.fromDDL(
+POSTS = flat_schema(
     "Id bigint, PostTypeId int, ParentId bigint, AcceptedAnswerId bigint, "
     "CreationDate timestamp_ntz, Score int, ViewCount int, Body string, OwnerUserId bigint, "
     "OwnerDisplayName string, LastEditorUserId bigint, LastActivityDate timestamp_ntz, "
     "Title string, Tags string, AnswerCount int, CommentCount int, FavoriteCount int"
 )
-COMMENTS = T.StructType.fromDDL(
+COMMENTS = flat_schema(
     "Id bigint, PostId bigint, Score int, Text string, CreationDate timestamp_ntz, "
     "UserId bigint, UserDisplayName string"
 )

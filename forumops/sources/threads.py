@@ -9,16 +9,17 @@ from pyspark.sql import types as T
 
 from forumops.functions.xml import strip_lead
 from forumops.sources.xml_dump import typed_value
+from forumops.sources.tables import flat_schema
 
-QUESTION_FIELDS = T.StructType.fromDDL(
+QUESTION_FIELDS = flat_schema(
     "Id bigint, PostTypeId int, CreationDate timestamp_ntz, Score int, Title string, "
     "Tags string, OwnerUserId bigint"
 )
-COMMENT_FIELDS = T.StructType.fromDDL(
+COMMENT_FIELDS = flat_schema(
     "Id bigint, PostId bigint, Score int, Text string, CreationDate timestamp_ntz, "
     "UserId bigint, UserDisplayName string"
 )
-ANSWER_FIELDS = T.StructType.fromDDL(
+ANSWER_FIELDS = flat_schema(
     "Id bigint, PostTypeId int, ParentId bigint, CreationDate timestamp_ntz, Score int"
 )
 

@@ -18,10 +18,11 @@ from pyspark.sql.streaming import StreamingQuery
 from forumops.functions.keys import user_key
 from forumops.sources.tables import COMMENTS
 from forumops.streaming import changelog
+from forumops.sources.tables import flat_schema
 
-ACTIVITY = T.StructType.fromDDL("user_key string, first_date timestamp_ntz, last_date timestamp_ntz, n_comments bigint")
-POST_ACTIVITY = T.StructType.fromDDL("PostId bigint, n_comments bigint, last_comment timestamp_ntz")
-HOURLY = T.StructType.fromDDL("window_start timestamp_ntz, n_comments bigint, n_users bigint")
+ACTIVITY = flat_schema("user_key string, first_date timestamp_ntz, last_date timestamp_ntz, n_comments bigint")
+POST_ACTIVITY = flat_schema("PostId bigint, n_comments bigint, last_comment timestamp_ntz")
+HOURLY = flat_schema("window_start timestamp_ntz, n_comments bigint, n_users bigint")
 
 
 def comment_stream(spark: SparkSession, source: str, files_per_batch: int = 1,

@@ -19,11 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forumops.streaming import changelog
 from forumops.streaming.comments import comment_stream
+from forumops.sources.tables import flat_schema
 
-WATERMARKED = T.StructType.fromDDL("window_start timestamp_ntz, window_end timestamp_ntz, n_comments bigint")
-FLAGS = T.StructType.fromDDL(
+WATERMARKED = flat_schema("window_start timestamp_ntz, window_end timestamp_ntz, n_comments bigint")
+FLAGS = flat_schema(
     "Id bigint, PostId bigint, CreationDate timestamp_ntz, high_water timestamp_ntz, is_late boolean")
-MARK = T.StructType.fromDDL("high_water timestamp_ntz")
+MARK = flat_schema("high_water timestamp_ntz")
 
 
 def _epoch():

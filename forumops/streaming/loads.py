@@ -14,9 +14,10 @@ from forumops.operators.snapshot import latest_per_key
 from forumops.sources import xml_dump
 from forumops.sources.tables import COMMENTS
 from forumops.streaming import changelog
+from forumops.sources.tables import flat_schema
 
-DUMP_LINES = T.StructType.fromDDL("file string, line_no bigint, line string")
-QUARANTINE = T.StructType.fromDDL("file string, line_no bigint, reason string")
+DUMP_LINES = flat_schema("file string, line_no bigint, line string")
+QUARANTINE = flat_schema("file string, line_no bigint, reason string")
 
 
 def _trigger(writer, available_now: bool):
