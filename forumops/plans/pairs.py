@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forumops import runtime
 from forumops.functions.xml import attributes
@@ -54,13 +53,11 @@ def users_comments_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def joined_record_lines(joined: DataFrame) -> DataFrame:
-    """``<user record> TAB <comment record>`` lines; a missing side is empty text."""
-    u = [f for f in USERS.fields]
-    c = [f for f in COMMENTS.fields]
-    us = T.StructType([T.StructField("user_" + f.name, f.dataType) for f in u])
-    cs = T.StructType([T.StructField("comment_" + f.name, f.dataType) for f in c])
-    user_rec = F.when(F.col("user_Id").isNotNull(), F.concat(F.lit("<row"), attributes(us), F.lit(" />")))
-    comment_rec = F.when(F.col("comment_Id").isNotNull(), F.concat(F.lit("<row"), attributes(cs), F.lit(" />")))
+    """``<user record> TAB <comment record>`` lines; each record is a ``<row .../>`` element with
+    the original column names, and a missing side is empty text."""
+    user_rec = F.when(F.col("user_Id").isNotNull(), F.concat(F.lit("<row"), attributes(USERS, "user_"), F.lit(" />")))
+    comment_rec = F.when(F.col("comment_Id").isNotNull(),
+                         F.concat(F.lit("<row"), attributes(COMMENTS, "comment_"), F.lit(" />")))
     return joined.select(sinks.kv_line(user_rec, comment_rec).alias("value"))
 
 
