@@ -209,3 +209,15 @@ def run_generate_random_comments(spark: SparkSession, data_dir: str, out_path: s
     """Write the generated comments as XML row lines."""
     rows = generate_random_comments(spark, data_dir, partitions, rows_per_partition, seed)
     sinks.write_lines(rows.select(row_element(rows.schema).alias("value")), out_path)
+
+
+def comment_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each ``@name`` is mentioned in comment text, and in how many distinct comments.
+
+    A mention is ``@`` followed by one or more ASCII letters, digits or underscores, at the
+    start of the text or after a character that is none of those (so e-mail addresses do not
+    count); names keep their case.
+    """
+    c = _comments(spark, data_dir).select("Id", "Text")
+    m = c.select("Id", F.explode(F.regexp_extract_all(F.col("Text"), F.lit("(?:^|[^\\w])@(\\w+)"), 1)).alias("name"))
+    return m.groupBy("name").agg(F.count(F.lit(1)).alias("n_mentions"), F.count_distinct("Id").alias("n_comments"))

@@ -116,3 +116,16 @@ def post_pairs_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     left = ids.select(F.col("Id").alias("left_Id"))
     right = ids.select(F.col("Id").alias("right_Id"))
     return joins.cross_pairs(left, right, F.col("left_Id") != F.col("right_Id"))
+
+
+def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct lower-cased tags on the same question, with the number of distinct
+    questions carrying both (tag_a < tag_b). Pairs are formed within one question's tags only,
+    so the work per question is bounded by its own tag list."""
+    q = one_per_key(_posts(spark, data_dir).select("Id", "PostTypeId", "Tags").filter(F.col("PostTypeId") == 1), "Id")
+    tags = q.select("Id", F.array_sort(F.array_distinct(tag_names("Tags"))).alias("t"))
+    pairs = tags.select("Id", F.explode(F.flatten(F.transform(
+        "t", lambda a, i: F.transform(F.slice("t", i + 2, F.lit(1_000_000)), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
+    )).alias("p"))
+    return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
+        F.count(F.lit(1)).alias("n_questions"))

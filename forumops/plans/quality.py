@@ -64,3 +64,21 @@ def top_ten_commented_posts(spark: SparkSession, data_dir: str, k: int = 10) ->
                        "left_semi").groupBy("_pid").agg(F.first("PostTypeId").alias("PostType"))
     out = top.join(F.broadcast(kinds), top["PostId"] == kinds["_pid"], "left")
     return out.select("rank", "PostId", "n_comments", "PostType")
+
+
+def accepted_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions whose AcceptedAnswerId names no answer of that question.
+
+    ``problem`` is 'missing' when no post has that Id, and 'not an answer of this question'
+    when the post exists but is not an answer (PostTypeId 2) whose ParentId is the question.
+    """
+    posts = one_per_key(read_table(spark, data_dir, "posts").select("Id", "PostTypeId", "ParentId", "AcceptedAnswerId"),
+                        "Id")
+    questions = posts.filter((F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull()).select(
+        "Id", "AcceptedAnswerId")
+    targets = posts.select(F.col("Id").alias("_aid"), F.col("PostTypeId").alias("_type"), F.col("ParentId").alias("_parent"))
+    j = questions.join(targets, questions["AcceptedAnswerId"] == targets["_aid"], "left")
+    problem = (F.when(F.col("_aid").isNull(), F.lit("missing"))
+               .when(~F.coalesce((F.col("_type") == 2) & (F.col("_parent") == F.col("Id")), F.lit(False)),
+                     F.lit("not an answer of this question")))
+    return j.select("Id", "AcceptedAnswerId", problem.alias("problem")).filter(F.col("problem").isNotNull())
