@@ -50,3 +50,22 @@ def parse_integer(text: Column | str, type_name: str = "bigint") -> Column:
     col = F.col(text) if isinstance(text, str) else text
     s = strip_ws(col)
     return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast(type_name))
+
+
+def with_time_parts(df, col: str, fmt: str | None = None, prefix: str = ""):
+    """Adds hour of day, year and calendar date of a time column; rows without a time are
+    dropped.
+
+    A string column is parsed first: with ``fmt=None`` by the export format (strict), else with
+    a Spark datetime pattern; a value that does not parse drops the row. Times are taken as
+    written, with no zone shift.
+    """
+    from pyspark.sql import types as T
+
+    c = F.col(col)
+    if isinstance(df.schema[col].dataType, T.StringType):
+        parsed = parse_export_time(c) if fmt is None else F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+        df = df.withColumn(col, parsed)
+    out = df.filter(F.col(col).isNotNull())
+    return (out.withColumn(prefix + "hour", F.hour(col)).withColumn(prefix + "year", F.year(col))
+            .withColumn(prefix + "day", F.to_date(col)))

@@ -55,3 +55,20 @@ def bloom_filter_rows(df: DataFrame, key: str, bloom: DataFrame, bits: int, hash
     false negatives. The one-row filter is broadcast to every task."""
     joined = df.crossJoin(F.broadcast(bloom.select(F.col("words").alias("_bloom_words"))))
     return joined.filter(might_contain(F.col(key), bits, hashes, F.col("_bloom_words"))).drop("_bloom_words")
+
+
+def bloom_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, left_filter,
+               bits: int = 1_000_000, hashes: int = 8, left_prefix: str = "", right_prefix: str = "") -> DataFrame:
+    """Inner join of the filtered ``left`` rows to ``right``, pruning ``right`` before the shuffle.
+
+    A Bloom filter of the qualifying left keys is built by aggregation and broadcast (its size
+    is fixed by ``bits``); right rows whose key it cannot contain are dropped in the scan's
+    task, so only candidate rows reach the join. The join itself is exact: false positives
+    find no partner. Outer modes are not offered, as false positives would leak into them.
+    """
+    from forumops.operators.joins import equi_join
+
+    kept = left.filter(left_filter)
+    sketch = build_bloom(kept.select(left_on).distinct(), left_on, bits, hashes)
+    pruned = bloom_filter_rows(right, right_on, sketch, bits, hashes)
+    return equi_join(kept, pruned, left_on, right_on, "inner", left_prefix, right_prefix)

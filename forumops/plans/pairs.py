@@ -69,12 +69,13 @@ def run_users_comments(spark: SparkSession, data_dir: str, out_path: str, how: s
 def high_reputation_comment_join(spark: SparkSession, data_dir: str, min_reputation: int = HIGH_REPUTATION) -> DataFrame:
     """Users with Reputation ≥ 1500 paired with each of their comments (inner only).
 
-    The user filter is pushed into the scan; at scale Spark's runtime Bloom filter can prune
-    the comment scan with the same predicate before the shuffle.
+    The user filter is pushed into the users scan, and a Bloom filter of the qualifying ids
+    prunes the comments in their scan tasks, so only candidate comments are shuffled to the
+    exact join; the same predicate serves both steps.
     """
     users, comments = _sides(spark, data_dir)
-    high = users.filter(F.col("Reputation") >= min_reputation)
-    return joins.equi_join(high, comments, "Id", "UserId", "inner", "user_", "comment_")
+    return bloom.bloom_join(users, comments, "Id", "UserId", F.col("Reputation") >= min_reputation,
+                            BLOOM_BITS, BLOOM_HASHES, "user_", "comment_")
 
 
 def build_user_sketch(spark: SparkSession, data_dir: str, min_reputation: int = HIGH_REPUTATION,

@@ -33,3 +33,23 @@ def write_bins(df: DataFrame, path: str, bin_col: str, fmt: str = "parquet",
     spark = df.sparkSession
     written = spark.read.format(fmt).load(path)
     return {str(r[bin_col]): r["count"] for r in written.groupBy(bin_col).count().collect()}
+
+
+def write_report(df: DataFrame, path: str, template: str, cols: list, line_sep: str = "\r\n",
+                 mode: str = "errorifexists") -> None:
+    """Write one report line per row from a ``format_string`` template, such as
+    ``"%s\\t{count=%d, average=%s}"``; NULL fields print as ``null``."""
+    args = [F.coalesce(F.col(c).cast("string"), F.lit("null")) if isinstance(c, str) else c for c in cols]
+    template_s = template.replace("%d", "%s")
+    write_lines(df.select(F.format_string(template_s, *args).alias("value")), path, line_sep, mode)
+
+
+def write_xml_rows(df: DataFrame, path: str, tag: str = "row", mode: str = "errorifexists") -> None:
+    """Write one self-closing XML element per row and line, with no declaration or root.
+
+    Non-NULL columns become attributes in column order; strings are escaped so no line
+    holds a line break, and the ingest reader gives the rows back exactly.
+    """
+    from forumops.functions.xml import row_element
+
+    write_lines(df.select(row_element(df.schema, tag).alias("value")), path, "\n", mode)
