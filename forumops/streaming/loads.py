@@ -85,38 +85,64 @@ def read_loaded(spark: SparkSession, table: str, schema: T.StructType = COMMENTS
     return changelog.read_all(spark, table, schema)
 
 
-def current_version(spark: SparkSession, table: str) -> int | None:
-    """The highest committed version of a versioned table.
+_LOG_SCHEMA = "version long, kind string"
 
-    A version's data folder ``<table>/v=<n>`` is written first; its one-row entry in
-    ``<table>/_versions`` is written after, so only complete versions are ever listed.
-    """
+
+def _log(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        log = spark.read.schema("version long").parquet(f"{table}/_versions")
+        return spark.read.schema(_LOG_SCHEMA).parquet(f"{table}/_log")
     except AnalysisException:
         return None
-    return log.agg(F.max("version")).first()[0]
 
 
-def read_versioned(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The current content of a versioned table; empty before the first merge."""
-    v = current_version(spark, table)
-    if v is None:
+def _entries(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """The committed (version, kind) entries; a handful of rows, one per merge or compaction."""
+    log = _log(spark, table)
+    return [] if log is None else sorted((r["version"], r["kind"]) for r in log.collect())
+
+
+def _commit(spark: SparkSession, table: str, version: int, kind: str) -> None:
+    spark.createDataFrame([(version, kind)], _LOG_SCHEMA).write.mode("append").parquet(f"{table}/_log")
+
+
+def read_current_state(spark: SparkSession, table: str, schema: T.StructType, key: str, order_col: str) -> DataFrame:
+    """The current state: the latest row per key over the last base and every later delta.
+
+    Data folders are written before their log entry, so an interrupted merge is never read.
+    """
+    entries = _entries(spark, table)
+    bases = [v for v, kind in entries if kind == "base"]
+    start = max(bases) if bases else 0
+    paths = ([f"{table}/base={start:09d}"] if bases else []) + [
+        f"{table}/delta={v:09d}" for v, kind in entries if kind == "delta" and v > start]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={v:09d}")
+    return latest_per_key(spark.read.schema(schema).parquet(*paths), key, order_col)
 
 
 def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str, order_col: str) -> int:
-    """Merge ``batch`` into the current-state ``table``: a row inserts a new key or replaces
-    the stored row when its ``order_col`` is later (NULL earliest); otherwise nothing changes.
-
-    The merged state is written as the next version, so a reader always sees a complete
-    version, and merging the same batch again gives the same content. Returns the version.
+    """Merge ``batch`` into the current-state ``table`` keyed by ``key``.
+
+    A batch row inserts a new key or replaces the stored row when its ``order_col`` is later
+    (NULL earliest); otherwise nothing changes. The merge appends the batch as a delta, so its
+    cost grows with the batch, not the table; reads reduce base and deltas to the latest row
+    per key, and :func:`compact` folds the deltas into a new base. Because the rule keeps the
+    greatest ``order_col`` per key, the result does not depend on how rows were split into
+    batches, and merging the same batch again changes nothing. Returns the delta's version.
     """
-    schema = batch.schema
-    current = read_versioned(spark, table, schema)
-    merged = latest_per_key(current.unionByName(batch), key, order_col)
-    v = (current_version(spark, table) or 0) + 1
-    merged.repartition(key).sortWithinPartitions(key).write.parquet(f"{table}/v={v:09d}")
-    spark.createDataFrame([(v,)], "version long").write.mode("append").parquet(f"{table}/_versions")
-    return v
+    entries = _entries(spark, table)
+    version = (max(v for v, _ in entries) if entries else 0) + 1
+    batch.write.parquet(f"{table}/delta={version:09d}")
+    _commit(spark, table, version, "delta")
+    return version
+
+
+def compact(spark: SparkSession, table: str, schema: T.StructType, key: str, order_col: str) -> int:
+    """Write the current state as a new base (hash-partitioned and sorted by key) so that reads
+    no longer scan the folded deltas. Returns the base's version."""
+    entries = _entries(spark, table)
+    version = (max(v for v, _ in entries) if entries else 0) + 1
+    current = read_current_state(spark, table, schema, key, order_col)
+    current.repartition(key).sortWithinPartitions(key).write.parquet(f"{table}/base={version:09d}")
+    _commit(spark, table, version, "base")
+    return version

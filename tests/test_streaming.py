@@ -83,14 +83,19 @@ def test_upsert_is_idempotent_and_split_independent(spark, tmp_dir):
     rows = [(1, 5, None, "a", dt.datetime(2012, 1, 1), None, None), (2, 1, None, "b", None, None, None),
             (1, 9, None, "a", dt.datetime(2013, 1, 1), None, None), (2, 3, None, "b", dt.datetime(2011, 1, 1), None, None),
             (1, 2, None, "a", dt.datetime(2011, 1, 1), None, None)]
+    def current(table):
+        return loads.read_current_state(spark, table, USERS, "Id", "LastAccessDate")
+
     results = []
     for split in ([rows], [rows[:2], rows[2:]], [rows[:1], rows[1:3], rows[3:]]):
         table = f"{tmp_dir}/t{len(results)}"
-        for part in split:
+        for i, part in enumerate(split):
             loads.upsert_latest(spark, table, spark.createDataFrame(part, USERS), "Id", "LastAccessDate")
-        before = sorted(map(tuple, loads.read_versioned(spark, table, USERS).collect()))
+            if i == 0 and len(split) > 2:
+                loads.compact(spark, table, USERS, "Id", "LastAccessDate")
+        before = sorted(map(tuple, current(table).collect()))
         loads.upsert_latest(spark, table, spark.createDataFrame(split[-1], USERS), "Id", "LastAccessDate")
-        assert sorted(map(tuple, loads.read_versioned(spark, table, USERS).collect())) == before
+        assert sorted(map(tuple, current(table).collect())) == before
         results.append(before)
     assert results[0] == results[1] == results[2]
     assert [(r[0], r[1]) for r in results[0]] == [(1, 9), (2, 3)]
