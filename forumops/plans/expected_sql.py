@@ -1,6 +1,6 @@
 """DuckDB SQL stating what each query returns, kept beside the queries as ``sql/<name>.sql``.
 
-The SQL is a test oracle: run over the same parquet tables registered as views under their
+Run over the same parquet tables registered as views under their
 table names, it must give the same rows as the Spark job.
 """
 
@@ -11,7 +11,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name → SQL text, for every query that has one."""
     if not SQL_DIR.is_dir():
         return {}

@@ -6,8 +6,9 @@ greatest comment time seen by ``lateness``; an hour window is emitted once the w
 passes its end, and rows arriving behind the watermark are dropped from the counts.
 
 ``flag_late_comments`` keeps every row and marks it late when its time is more than
-``lateness`` older than the newest comment of all earlier micro-batches. The high-water mark
-is stored per batch next to the output, so a replayed batch sees the same mark.
+``lateness`` older than the newest comment of all earlier micro-batches, and keeps hourly
+counts of on-time and late comments. The high-water mark is stored per batch next to the
+output, so a replayed batch sees the same mark and rewrites the same files.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ WATERMARKED = flat_schema("window_start timestamp_ntz, window_end timestamp_ntz,
 FLAGS = flat_schema(
     "Id bigint, PostId bigint, CreationDate timestamp_ntz, high_water timestamp_ntz, is_late boolean")
 MARK = flat_schema("high_water timestamp_ntz")
+HOURLY_LATE = flat_schema("window_start timestamp_ntz, n_on_time bigint, n_late bigint")
 
 
 def _epoch():
@@ -84,6 +86,10 @@ def _flag_batch(table: str, lateness_seconds: int):
         flagged = rows.withColumn("high_water", mark).withColumn(
             "is_late", F.coalesce(F.col("CreationDate") < allowed, F.lit(False)))
         changelog.write_batch(flagged, f"{table}/flags", batch_id)
+        hourly = flagged.filter(F.col("CreationDate").isNotNull()).groupBy(
+            F.date_trunc("hour", F.col("CreationDate")).cast("timestamp_ntz").alias("window_start")).agg(
+            F.count_if(~F.col("is_late")).alias("n_on_time"), F.count_if(F.col("is_late")).alias("n_late"))
+        changelog.write_batch(hourly, f"{table}/hourly", batch_id)
         newest = rows.agg(F.max("CreationDate").alias("m")).select(
             F.greatest(F.col("m"), mark).alias("high_water"))
         changelog.write_batch(newest, f"{table}/marks", batch_id)
@@ -101,4 +107,12 @@ def run_flag_late_comments(spark: SparkSession, source: str, table: str, checkpo
 
 
 def read_late_flags(spark: SparkSession, table: str) -> DataFrame:
+    """One row per comment row: its time, the high-water mark it arrived behind, and the flag."""
     return changelog.read_all(spark, f"{table}/flags", FLAGS)
+
+
+def read_late_hourly(spark: SparkSession, table: str) -> DataFrame:
+    """Per hour of comment time: comments that arrived in time and comments that arrived late."""
+    parts = changelog.read_all(spark, f"{table}/hourly", HOURLY_LATE)
+    return parts.groupBy("window_start").agg(F.sum("n_on_time").cast("long").alias("n_on_time"),
+                                             F.sum("n_late").cast("long").alias("n_late"))

@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL in DuckDB, on the
+"""Every query that has expected SQL returns the same rows as that SQL in DuckDB, on the
 regular tables and on the small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ import pytest
 
 from compare import diff, duckdb_rows
 from forumops.plans import activity, comments, ingest, nested, pairs, posts, quality, users
-from forumops.plans.reference_sql import reference_sql
+from forumops.plans.expected_sql import expected_sql
 
 MODULES = (activity, comments, ingest, nested, pairs, posts, quality, users)
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 def library_query(name: str):
@@ -28,7 +28,7 @@ BATCH = sorted(n for n in SQL if library_query(n) is not None and n != "post_pai
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", BATCH)
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     got = library_query(name)(spark, data_dir).collect()
     expected = duckdb_rows(data_dir, SQL[name])

@@ -70,6 +70,9 @@ def test_late_flags(spark, tmp_dir):
     out = _run_in_two_parts(spark, tmp_dir, lambda s, a, b, c: lateness.run_flag_late_comments(s, a, b, c, 3600))
     flags = {r["Id"]: r["is_late"] for r in lateness.read_late_flags(spark, out).collect() if r["Id"] == 5}
     assert flags == {5: True}
+    hourly = {r["window_start"]: (r["n_on_time"], r["n_late"]) for r in lateness.read_late_hourly(spark, out).collect()}
+    assert hourly[dt.datetime(2010, 6, 1, 8)] == (0, 1)
+    assert hourly[dt.datetime(2011, 1, 1, 10)] == (3, 1)
 
 
 def test_watermarked_counts_drop_rows_behind_the_watermark(spark, tmp_dir):
