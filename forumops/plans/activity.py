@@ -128,3 +128,16 @@ def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("Id", "DisplayName", "Reputation",
                       *[F.coalesce(F.col(c), zero).alias(c) for c in ("n_posts", "n_questions", "n_answers", "n_comments")],
                       "first_comment", "last_comment")
+
+
+def access_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current accounts whose LastAccessDate is earlier than their own latest post or comment,
+    a sign of a stale re-export. ``last_activity`` is the latest CreationDate over the posts
+    they own and the comments they wrote."""
+    users = current_users(read_table(spark, data_dir, "users")).select("Id", "LastAccessDate")
+    posts = read_table(spark, data_dir, "posts").select(F.col("OwnerUserId").alias("_u"), "CreationDate")
+    comments = read_table(spark, data_dir, "comments").select(F.col("UserId").alias("_u"), "CreationDate")
+    latest = posts.unionByName(comments).filter(F.col("_u").isNotNull()).groupBy("_u").agg(
+        F.max("CreationDate").alias("last_activity"))
+    j = users.join(latest, users["Id"] == latest["_u"])
+    return j.filter(F.col("LastAccessDate") < F.col("last_activity")).select("Id", "LastAccessDate", "last_activity")

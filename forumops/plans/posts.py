@@ -129,3 +129,23 @@ def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )).alias("p"))
     return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("n_questions"))
+
+
+def answer_score_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each question with answers: its highest-scoring answer (ties by smaller Id), that
+    score, and the number of distinct answers.
+
+    The leader is a rank-1 window per question, which Spark limits partially before the
+    shuffle, so a question with very many answers ships one candidate per task.
+    """
+    from pyspark.sql import Window
+
+    p = one_per_key(_posts(spark, data_dir).select("Id", "PostTypeId", "ParentId", "Score"), "Id")
+    questions = p.filter(F.col("PostTypeId") == 1).select(F.col("Id").alias("_q"))
+    answers = p.filter((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull())
+    w = Window.partitionBy("ParentId").orderBy(F.col("Score").desc_nulls_last(), F.col("Id").asc())
+    leaders = answers.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(
+        "ParentId", F.col("Id").alias("top_answer_id"), F.col("Score").alias("top_score"))
+    counts = answers.groupBy(F.col("ParentId").alias("_p")).agg(F.count(F.lit(1)).alias("n_answers"))
+    out = leaders.join(counts, leaders["ParentId"] == counts["_p"]).join(questions, F.col("ParentId") == F.col("_q"))
+    return out.select(F.col("ParentId").alias("Id"), "top_answer_id", "top_score", "n_answers")
