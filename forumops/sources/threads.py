@@ -55,7 +55,8 @@ def read_nested_xml(lines: DataFrame, line_col: str = "line", tag: str = "post")
     x = F.from_xml(text, _parser_schema(), {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                                              "columnNameOfCorruptRecord": "_corrupt_record"})
     shape = text.rlike("^<" + tag + "[\\s>][\\s\\S]*</" + tag + ">\\s*$")
-    staged = lines.withColumn("_x", x).withColumn("_shape", shape)
+    # One parse per line (see ``xml_dump.classify_rows``).
+    staged = lines.select("*", F.inline(F.array(F.struct(x.alias("_x"), shape.alias("_shape")))))
     ok = F.col("_shape") & F.col("_x._corrupt_record").isNull()
     answers = F.coalesce(F.col("_x.post"), F.array())
     answer_comments = F.flatten(F.transform(answers, lambda a: F.coalesce(a["comment"], F.array())))

@@ -59,9 +59,9 @@ def classify_rows(lines: DataFrame, schema: T.StructType, line_col: str = "line"
     text = strip_lead(F.col(line_col))
     is_record = text.startswith("<" + tag)
     parsed = F.from_xml(text, string_schema(schema), _PARSE_OPTIONS)
-    staged = lines.withColumn("_text", text).withColumn(
-        "_x", F.when(is_record, parsed)
-    )
+    # Parse once per line: the generator keeps filters on the parsed value from being pushed
+    # below it, where the optimiser would copy the parser call into each predicate.
+    staged = lines.select("*", F.inline(F.array(F.struct(text.alias("_text"), F.when(is_record, parsed).alias("_x")))))
     shape_ok = is_single_empty_element(F.col("_text"), tag) & F.col("_x._corrupt_record").isNull()
     typed = [typed_value(F.col(f"_x._{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
     id_ok = F.col(id_col).isNotNull()
