@@ -141,3 +141,9 @@ def access_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("CreationDate").alias("last_activity"))
     j = users.join(latest, users["Id"] == latest["_u"])
     return j.filter(F.col("LastAccessDate") < F.col("last_activity")).select("Id", "LastAccessDate", "last_activity")
+
+
+def mean_reputation_per_bin_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Mean known reputation per bin of binned report files laid out one folder per bin."""
+    lines = kv_text.read_lines_with_folder(spark, paths, folder_col="bin")
+    return aggregates.average_per_bin(parse_binned_users(lines), "bin", "reputation", "mean_reputation")

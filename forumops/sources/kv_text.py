@@ -42,3 +42,12 @@ def read_kv_text(lines: DataFrame, fields: dict[str, str], line_col: str = "line
         cols.append(parse_integer(field_value(rest, label), type_name).alias(out_name))
     parsed = lines.select(parse_integer(key, key_type).alias(key_name), *cols, *carry)
     return parsed.filter(F.col(key_name).isNotNull())
+
+
+def read_lines_with_folder(spark: SparkSession, paths: str | list[str], folder_col: str = "folder",
+                           line_col: str = "line") -> DataFrame:
+    """Text files → (folder, line), where folder is the name of each file's parent folder, as
+    in report outputs written one folder per bin (``aboveAverage/part-00000``)."""
+    df = spark.read.text(paths)
+    folder = F.regexp_extract(df["_metadata.file_path"], "([^/]+)/[^/]+$", 1)
+    return df.select(folder.alias(folder_col), F.col("value").alias(line_col))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forumops.functions.xml import row_element
+
 
 def write_lines(lines: DataFrame, path: str, line_sep: str = "\n", mode: str = "errorifexists") -> None:
     """Write a one-string-column DataFrame as text part files."""
@@ -38,7 +40,11 @@ def write_bins(df: DataFrame, path: str, bin_col: str, fmt: str = "parquet",
 def write_report(df: DataFrame, path: str, template: str, cols: list, line_sep: str = "\r\n",
                  mode: str = "errorifexists") -> None:
     """Write one report line per row from a ``format_string`` template, such as
-    ``"%s\\t{count=%d, average=%s}"``; NULL fields print as ``null``."""
+    ``"%s\\t{count=%d, average=%s}"``.
+
+    Every field is rendered as text first (NULL as ``null``), so each ``%d`` in the template is
+    filled like ``%s``; numbers print as Spark casts them to strings.
+    """
     args = [F.coalesce(F.col(c).cast("string"), F.lit("null")) if isinstance(c, str) else c for c in cols]
     template_s = template.replace("%d", "%s")
     write_lines(df.select(F.format_string(template_s, *args).alias("value")), path, line_sep, mode)
@@ -50,6 +56,4 @@ def write_xml_rows(df: DataFrame, path: str, tag: str = "row", mode: str = "erro
     Non-NULL columns become attributes in column order; strings are escaped so no line
     holds a line break, and the ingest reader gives the rows back exactly.
     """
-    from forumops.functions.xml import row_element
-
     write_lines(df.select(row_element(df.schema, tag).alias("value")), path, "\n", mode)

@@ -83,3 +83,15 @@ def test_year_folders_report_counts(spark, tmp_dir):
     assert users.run_users_by_access_year(spark, d, f"{tmp_dir}/s", by_shard=True) == {"1": 3}
     assert sorted(n for n in os.listdir(f"{tmp_dir}/y") if n.startswith("access_year=")) == [
         "access_year=2011", "access_year=2015"]
+
+
+def test_binned_folders_read_back(spark, tmp_dir):
+    # Invented report files, one folder per bin.
+    for name, lines in (("aboveAverage", ["1\treputation:10\tnumOfPosts:5", "2\treputation:null\tnumOfPosts:9"]),
+                        ("belowAverage", ["3\treputation:4\tnumOfPosts:1", "4\treputation:6\tnumOfPosts:1"])):
+        os.makedirs(f"{tmp_dir}/{name}")
+        with open(f"{tmp_dir}/{name}/part-m-00000", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+    got = {r["bin"]: r["mean_reputation"]
+           for r in activity.mean_reputation_per_bin_files(spark, f"{tmp_dir}/*/part-*").collect()}
+    assert got == {"aboveAverage": 10.0, "belowAverage": 5.0}
