@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The export's time format, yyyy-MM-ddTHH:mm:ss.SSS, as a pattern and as a Spark format.
+# The export's time format, yyyy-MM-ddTHH:mm:ss.SSS, as a pattern.
 EXPORT_TIME_REGEX = "^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-5][0-9][.][0-9]{3})$"
-EXPORT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
 
 def strip_ws(col: Column) -> Column:
@@ -39,10 +38,27 @@ def parse_export_time(text: Column | str) -> Column:
     return F.when(ok, ts)
 
 
+def epoch_ntz() -> Column:
+    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+
+
 def format_export_time(ts: Column | str) -> Column:
-    """timestamp_ntz → ``yyyy-MM-ddTHH:mm:ss.SSS``."""
+    """timestamp_ntz → ``yyyy-MM-ddTHH:mm:ss.SSS``, from the calendar fields.
+
+    ``date_format`` would pass through the session time zone, which shifts wall-clock times
+    that fall in a daylight-saving gap; the fields of a zone-less time involve no zone.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    millis = F.pmod(F.floor(F.timestamp_diff("MICROSECOND", epoch_ntz(), col) / 1000), F.lit(1000))
+    text = F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%03d", F.year(col), F.month(col), F.dayofmonth(col),
+                           F.hour(col), F.minute(col), F.second(col), millis.cast("int"))
+    return F.when(col.isNotNull(), text)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The zone-less time truncated to its hour, from the calendar fields (no zone involved)."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(col, EXPORT_TIME_FORMAT)
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.lit(0), F.lit(0))
 
 
 def parse_integer(text: Column | str, type_name: str = "bigint") -> Column:

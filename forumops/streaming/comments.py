@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from forumops.functions.keys import user_key
+from forumops.functions.times import hour_start
 from forumops.sources.tables import COMMENTS
 from forumops.streaming import changelog
 from forumops.sources.tables import flat_schema
@@ -64,7 +65,7 @@ def hourly_counts(comments: DataFrame) -> DataFrame:
     Two deduplicated branches of the same stream, one by comment Id and one by
     (window, user key), are tagged and summed in a single stateful aggregation.
     """
-    hour = F.date_trunc("hour", F.col("CreationDate")).cast("timestamp_ntz")
+    hour = hour_start("CreationDate")
     base = comments.filter(F.col("CreationDate").isNotNull()).withColumn("window_start", hour)
     by_id = base.dropDuplicates(["Id"]).select("window_start", F.lit(1).alias("c"), F.lit(0).alias("u"))
     keyed = base.withColumn("user_key", user_key()).filter(F.col("user_key").isNotNull())

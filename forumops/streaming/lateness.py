@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forumops.functions.times import epoch_ntz, hour_start
 from forumops.streaming import changelog
 from forumops.streaming.comments import comment_stream
 from forumops.sources.tables import flat_schema
@@ -29,7 +30,7 @@ HOURLY_LATE = flat_schema("window_start timestamp_ntz, n_on_time bigint, n_late
 
 
 def _epoch():
-    return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return epoch_ntz()
 
 
 def as_instant(ntz: str):
@@ -86,7 +87,7 @@ def _flag_batch(table: str, lateness_seconds: int):
             "is_late", F.coalesce(F.col("CreationDate") < allowed, F.lit(False)))
         changelog.write_batch(flagged, f"{table}/flags", batch_id)
         hourly = flagged.filter(F.col("CreationDate").isNotNull()).groupBy(
-            F.date_trunc("hour", F.col("CreationDate")).cast("timestamp_ntz").alias("window_start")).agg(
+            hour_start("CreationDate").alias("window_start")).agg(
             F.count_if(~F.col("is_late")).alias("n_on_time"), F.count_if(F.col("is_late")).alias("n_late"))
         changelog.write_batch(hourly, f"{table}/hourly", batch_id)
         newest = rows.agg(F.max("CreationDate").alias("m")).select(

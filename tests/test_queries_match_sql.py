@@ -41,3 +41,20 @@ def test_cross_pairs_count(spark, data_root):
     got = posts.post_pairs_cross(spark, data_dir).count()
     expected = duckdb_rows(data_dir, f"SELECT count(*) FROM ({SQL['post_pairs_cross']})")[0][0]
     assert got == expected
+
+
+ZONE_SENSITIVE = ["comment_time_parts", "daily_comment_counts", "export_posts_xml", "export_threads_xml",
+                  "first_answer_delay", "users_by_access_year", "anonymize_comments"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone(spark, data_root, name):
+    data_dir = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = library_query(name)(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    problem = diff(got, duckdb_rows(data_dir, SQL[name]))
+    assert not problem, problem

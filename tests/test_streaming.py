@@ -121,3 +121,17 @@ def test_ingest_stream_matches_batch_ingest(spark, tmp_dir):
                                    DUMP_SCHEMAS["comments"])[0]
     assert got == sorted(map(tuple, batch.collect()), key=str) and len(got) == 2
     assert [(r["line_no"], r["reason"]) for r in loads.read_quarantined(spark, out).collect()] == [(3, xml_dump.MALFORMED)]
+
+
+def test_hourly_windows_ignore_session_zone(spark, tmp_dir):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        src, out, ckpt = f"{tmp_dir}/src", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+        # 02:30 on 2015-03-08 does not exist in that zone; as a zone-less time it stays put.
+        _arrive(spark, src, [_comment(1, 7, "2015-03-08 02:30:00"), _comment(2, 8, "2015-03-08 02:59:59.999")])
+        sc.run_hourly_counts(spark, src, out, ckpt).awaitTermination()
+        got = [(r["window_start"], r["n_comments"]) for r in sc.read_hourly_counts(spark, out).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(dt.datetime(2015, 3, 8, 2), 2)]
