@@ -1,28 +1,34 @@
 """Result tables kept by streams as a changelog of micro-batch outputs.
 
-Each micro-batch writes the rows it changed into ``<table>/batch_id=<n>``, replacing that
-folder if the batch runs again after a failure, so a replayed batch never duplicates rows.
-The current table is the row of the highest batch for each key. Together with the query's
-checkpoint (offsets and state), this gives exactly-once results across stops and restarts.
+Each micro-batch writes the rows it produced into a new folder
+``<table>/batch_id=<n>/attempt=<id>`` and then appends a commit entry (batch id, attempt) to
+``<table>/_commits``. Readers use one committed attempt per batch, so a half-written attempt
+is never read, and a batch replayed after a failure (same input, same rows) cannot duplicate
+rows. Nothing is ever overwritten or deleted. Together with the query's checkpoint (offsets
+and state) this gives exactly-once results across stops and restarts. For keyed results the
+current table is the row of the highest batch for each key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-
-def batch_path(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch_id={batch_id:012d}"
+_COMMITS = "batch_id long, attempt string"
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows, replacing a previous attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_path(table, batch_id))
+    """Write one micro-batch's rows as a new attempt, then commit it."""
+    table = table.rstrip("/")
+    attempt = uuid.uuid4().hex
+    df.write.parquet(f"{table}/batch_id={batch_id:012d}/attempt={attempt}")
+    spark = df.sparkSession
+    spark.createDataFrame([(batch_id, attempt)], _COMMITS).write.mode("append").parquet(f"{table}/_commits")
 
 
 def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -34,13 +40,25 @@ def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_with_batch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+def committed_batches(spark: SparkSession, table: str) -> list[str]:
+    """One committed attempt folder per batch (a handful of rows: one per micro-batch)."""
+    table = table.rstrip("/")
     try:
-        return spark.read.schema(with_batch).option("basePath", table).parquet(table)
+        commits = spark.read.schema(_COMMITS).parquet(f"{table}/_commits")
     except AnalysisException:
-        # No batch has produced output yet.
-        return spark.createDataFrame([], with_batch)
+        return []
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
+    return sorted(f"{table}/batch_id={r['batch_id']:012d}/attempt={r['attempt']}" for r in chosen)
+
+
+def read_with_batch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """Rows of the committed batches, with their ``batch_id``."""
+    with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
+                                                     T.StructField("attempt", T.StringType())])
+    paths = committed_batches(spark, table)
+    if not paths:
+        return spark.createDataFrame([], with_batch).drop("attempt")
+    return spark.read.schema(with_batch).option("basePath", table.rstrip("/")).parquet(*paths).drop("attempt")
 
 
 def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
