@@ -135,3 +135,15 @@ def test_hourly_windows_ignore_session_zone(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(dt.datetime(2015, 3, 8, 2), 2)]
+
+
+def test_uncommitted_and_replayed_attempts(spark, tmp_dir):
+    from forumops.streaming import changelog
+    schema = COMMENTS
+    table = f"{tmp_dir}/log"
+    rows = spark.createDataFrame([_comment(1, 7, "2011-01-01 10:00:00")], schema)
+    changelog.write_batch(rows, table, 0)
+    changelog.write_batch(rows, table, 0)  # the same batch replayed after a failure
+    # A write that stopped before its commit entry: data present, never read.
+    rows.write.parquet(f"{table}/batch_id={1:012d}/attempt=unfinished")
+    assert changelog.read_all(spark, table, schema).count() == 1
