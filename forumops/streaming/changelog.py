@@ -66,8 +66,49 @@ def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame
     return read_with_batch(spark, table, schema).drop("batch_id")
 
 
-def read_current(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The latest version of each key: the row from its highest batch."""
+_BASES = "upto long, path string"
+
+
+def _latest_base(spark: SparkSession, table: str):
+    try:
+        bases = spark.read.schema(_BASES).parquet(f"{table.rstrip('/')}/_bases")
+    except AnalysisException:
+        return None
+    rows = bases.orderBy(F.col("upto").desc(), F.col("path")).limit(1).collect()
+    return (rows[0]["upto"], rows[0]["path"]) if rows else None
+
+
+def _current(spark: SparkSession, table: str, keys: list[str], schema: T.StructType,
+             upto: int | None = None) -> DataFrame:
+    """Latest row per key over the latest base and the committed batches after it (up to
+    ``upto`` when given)."""
     df = read_with_batch(spark, table, schema)
+    if upto is not None:
+        df = df.filter(F.col("batch_id") <= upto)
+    base = _latest_base(spark, table)
+    if base is not None:
+        done, path = base
+        rows = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(done).cast("long"))
+        df = rows.unionByName(df.filter(F.col("batch_id") > done))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+
+
+def read_current(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The latest version of each key: the row from its highest batch, starting from the latest
+    compacted base when there is one."""
+    return _current(spark, table, keys, schema)
+
+
+def compact_changelog(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> int | None:
+    """Fold the committed batches into a base holding the current row per key, so later reads
+    start from it instead of every batch since the stream began. Safe while the stream runs:
+    batches committed after the fold stay outside the base. Returns the last batch folded in."""
+    table = table.rstrip("/")
+    top = read_with_batch(spark, table, schema).agg(F.max("batch_id")).first()[0]
+    if top is None:
+        return None
+    path = f"{table}/_base/upto={top:012d}/attempt={uuid.uuid4().hex}"
+    _current(spark, table, keys, schema, top).write.parquet(path)
+    spark.createDataFrame([(top, path)], _BASES).write.mode("append").parquet(f"{table}/_bases")
+    return top

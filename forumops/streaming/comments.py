@@ -103,3 +103,15 @@ def read_post_activity(spark: SparkSession, table: str) -> DataFrame:
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     return changelog.read_current(spark, table, ["window_start"], HOURLY)
+
+
+def compact_comment_activity(spark: SparkSession, table: str) -> int | None:
+    return changelog.compact_changelog(spark, table, ["user_key"], ACTIVITY)
+
+
+def compact_post_activity(spark: SparkSession, table: str) -> int | None:
+    return changelog.compact_changelog(spark, table, ["PostId"], POST_ACTIVITY)
+
+
+def compact_hourly_counts(spark: SparkSession, table: str) -> int | None:
+    return changelog.compact_changelog(spark, table, ["window_start"], HOURLY)

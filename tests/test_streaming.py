@@ -4,6 +4,7 @@ late rows."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from forumops.sources.tables import COMMENTS, USERS
 from forumops.streaming import comments as sc
@@ -37,7 +38,12 @@ def _run_in_two_parts(spark, tmp_dir, start):
 
 
 def test_comment_activity_survives_restart(spark, tmp_dir):
-    out = _run_in_two_parts(spark, tmp_dir, sc.run_comment_activity)
+    def start_and_compact(spark, src, out, ckpt):
+        if os.path.exists(out):
+            sc.compact_comment_activity(spark, out)
+        return sc.run_comment_activity(spark, src, out, ckpt)
+
+    out = _run_in_two_parts(spark, tmp_dir, start_and_compact)
     got = {r["user_key"]: (r["first_date"], r["last_date"], r["n_comments"])
            for r in sc.read_comment_activity(spark, out).collect()}
     assert got == {
