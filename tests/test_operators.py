@@ -8,7 +8,7 @@ import glob
 from pyspark.sql import functions as F
 
 from forumops.functions.times import with_time_parts
-from forumops.operators import bloom, joins
+from forumops.operators import bloom, joins, layout
 from forumops.sources import sinks, xml_dump
 from forumops.sources.tables import COMMENTS
 
@@ -59,3 +59,21 @@ def test_report_and_xml_writers(spark, tmp_dir):
     lines = spark.read.text(f"{tmp_dir}/x").withColumnRenamed("value", "line")
     back, bad = xml_dump.read_xml_rows(lines, COMMENTS)
     assert bad.count() == 0 and [tuple(r) for r in back.collect()] == [tuple(r) for r in rows.collect()]
+
+
+def test_top_k_ties_and_distinct_scores(spark):
+    df = spark.createDataFrame([(1, 9), (2, 9), (3, 8)], "id long, score int")
+    top = layout.top_k(df, [F.col("score").desc(), F.col("id").asc()], 2).orderBy("rank").collect()
+    assert [(r["rank"], r["score"], r["id"]) for r in top] == [(1, 9, 1), (2, 9, 2)]
+    distinct = layout.distinct_top_k(df, "score", "id", 2).orderBy("rank").collect()
+    assert [(r["rank"], r["score"], r["id"]) for r in distinct] == [(1, 9, 1), (2, 8, 3)]
+
+
+def test_lookup_join_equals_inner_join_on_unique_keys(spark):
+    users = spark.createDataFrame([(i, f"u{i}") for i in range(50)], "Id long, name string")
+    comments = spark.createDataFrame([(j, j % 70) for j in range(400)] + [(999, None)], "cid long, UserId long")
+    looked = joins.lookup_join(comments, users, "UserId", "Id", "inner", "user_")
+    inner = joins.equi_join(comments, users, "UserId", "Id", "inner", "", "user_")
+    assert sorted(map(tuple, looked.collect())) == sorted(map(tuple, inner.select(*looked.columns).collect()))
+    left = joins.lookup_join(comments, users, "UserId", "Id", "left", "user_")
+    assert left.count() == 400
