@@ -14,24 +14,36 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data, from ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root and not sc.getCheckpointDir():
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
+    if root and sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder shared by all executors"
-            )
+        if sc is None or not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="forumops-")
         spark.conf.set("spark.checkpoint.dir", root)
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Task slots of the cluster, or the shuffle partition count when they are not known."""
+    sc = _context(spark)
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle, sc.defaultParallelism) if sc is not None else shuffle
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
