@@ -221,3 +221,33 @@ def comment_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     c = _comments(spark, data_dir).select("Id", "Text")
     m = c.select("Id", F.explode(F.regexp_extract_all(F.col("Text"), F.lit("(?:^|[^\\w])@(\\w+)"), 1)).alias("name"))
     return m.groupBy("name").agg(F.count(F.lit(1)).alias("n_mentions"), F.count_distinct("Id").alias("n_comments"))
+
+
+def user_comment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user key: comment rows and the longest gap in seconds between consecutive comments
+    in time order (repeated rows give zero gaps; NULL for a single comment).
+
+    A very active account is not sorted in one task. Comments are first grouped by
+    (user key, hour of comment time): gaps inside an hour come from a window over that hour's
+    rows only. Each (user, hour) then becomes one summary row (first, last, count, longest
+    inner gap), and a second window over a user's summary rows adds the gaps between
+    consecutive hours. That second window holds at most one row per hour of the time span,
+    however many comments the user wrote.
+    """
+    from pyspark.sql import Window
+
+    from forumops.functions.times import hour_start
+
+    c = _keyed(_comments(spark, data_dir).select("UserId", "UserDisplayName", "CreationDate")).filter(
+        F.col("CreationDate").isNotNull()).select("user_key", "CreationDate", hour_start("CreationDate").alias("h"))
+    inner = Window.partitionBy("user_key", "h").orderBy("CreationDate")
+    gaps = c.withColumn("gap", F.timestamp_diff("MICROSECOND", F.lag("CreationDate").over(inner), F.col("CreationDate")))
+    hours = gaps.groupBy("user_key", "h").agg(
+        F.min("CreationDate").alias("first"), F.max("CreationDate").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.max("gap").alias("inner_gap"))
+    across = Window.partitionBy("user_key").orderBy("h")
+    joined = hours.withColumn("cross_gap", F.timestamp_diff("MICROSECOND", F.lag("last").over(across), F.col("first")))
+    out = joined.groupBy("user_key").agg(
+        F.sum("n").cast("long").alias("n_comments"),
+        F.greatest(F.max("inner_gap"), F.max("cross_gap")).alias("_gap"))
+    return out.select("user_key", "n_comments", (F.col("_gap") / F.lit(1_000_000.0)).alias("longest_gap_seconds"))

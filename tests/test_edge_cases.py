@@ -342,3 +342,13 @@ def test_generator_is_repeatable(spark, tmp_dir):
         assert 0 <= r["Id"] < 100000 and 0 <= r["PostId"] < 10000 and 0 <= r["Score"] < 100
         assert dt.datetime(2008, 1, 1) <= r["CreationDate"] < dt.datetime(2017, 1, 1)
         assert r["CreationDate"].microsecond % 1000 == 0
+
+
+def test_comment_gaps_inside_and_across_hours(spark, tmp_dir):
+    times = ["2011-01-01 10:00:00", "2011-01-01 10:50:00", "2011-01-01 12:10:00", "2011-01-01 12:10:00",
+             "2011-01-03 12:10:00.500"]
+    cs = [{"Id": i, "PostId": 1, "UserId": 8, "CreationDate": ts(t)} for i, t in enumerate(times)]
+    cs.append({"Id": 99, "PostId": 1, "UserDisplayName": "solo", "CreationDate": ts("2012-01-01 00:00:00")})
+    d = write_tables(spark, tmp_dir, comments=cs)
+    got = rows(comments.user_comment_gaps(spark, d), "user_key", "n_comments", "longest_gap_seconds")
+    assert got == [("8", 5, 2 * 86400 + 0.5), ("solo", 1, None)]
