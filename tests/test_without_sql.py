@@ -70,17 +70,21 @@ def test_generated_text_uses_vocabulary(spark, sf001):
     assert all(1 <= len(r["Text"].split(" ")) <= 30 and set(r["Text"].split(" ")) <= vocab for r in rows)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("entity", ["users", "posts", "comments"])
-def test_ingest_accounts_for_every_line(spark, sf001, entity, tmp_dir):
-    total = duckdb_rows(sf001, f"SELECT count(*) FROM dump_lines WHERE starts_with(file, '{entity}/')")[0][0]
-    counts = ingest.run_ingest(spark, sf001, entity, f"{tmp_dir}/{entity}")
+def test_ingest_accounts_for_every_line(spark, data_root, folder, entity, tmp_dir):
+    d = os.path.join(data_root, folder)
+    total = duckdb_rows(d, f"SELECT count(*) FROM dump_lines WHERE starts_with(file, '{entity}/')")[0][0]
+    counts = ingest.run_ingest(spark, d, entity, f"{tmp_dir}/{entity}")
     assert sum(counts.values()) == total and counts["quarantined"] >= 1 and counts["kept"] > 0
     rows = spark.read.parquet(f"{tmp_dir}/{entity}/rows")
     assert rows.filter("Id IS NULL").count() == 0 and rows.count() == counts["kept"]
 
 
-def test_thread_documents_account_for_every_line(spark, sf001):
-    total = duckdb_rows(sf001, "SELECT count(*) FROM thread_lines")[0][0]
-    counts = nested.thread_document_counts(spark, sf001).first()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_thread_documents_account_for_every_line(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    total = duckdb_rows(d, "SELECT count(*) FROM thread_lines")[0][0]
+    counts = nested.thread_document_counts(spark, d).first()
     assert counts["read"] + counts["dropped"] == total and counts["dropped"] >= 1
-    assert nested.read_thread_documents(spark, sf001).count() == counts["read"]
+    assert nested.read_thread_documents(spark, d).count() == counts["read"]
