@@ -29,13 +29,14 @@ def user_activity_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, reputation, num_posts, bin): 'aboveAverage' when num_posts ≥ the mean posts
     per owner, else 'belowAverage'; owners unknown to users stay with a NULL reputation.
 
-    The mean is a one-row aggregate broadcast to every task; the comparison is made in
-    integers (num_posts × owners ≥ total) so it is exact.
+    The total and the owner count are scalar subqueries, computed once; the comparison is
+    made in integers (num_posts × owners ≥ total) so it is exact.
     """
     counts = _owner_counts(spark, data_dir)
-    totals = counts.agg(F.sum("num_posts").alias("_total"), F.count(F.lit(1)).alias("_owners"))
-    binned = counts.crossJoin(F.broadcast(totals)).withColumn(
-        "bin", F.when(F.col("num_posts") * F.col("_owners") >= F.col("_total"), F.lit(ABOVE)).otherwise(F.lit(BELOW)))
+    total = counts.agg(F.sum("num_posts")).scalar()
+    owners = counts.agg(F.count(F.lit(1))).scalar()
+    binned = counts.withColumn(
+        "bin", F.when(F.col("num_posts") * owners >= total, F.lit(ABOVE)).otherwise(F.lit(BELOW)))
     reps = _reputations(spark, data_dir)
     joined = binned.join(reps, binned["user_id"] == reps["_uid"], "left")
     return joined.select("user_id", "reputation", "num_posts", "bin")

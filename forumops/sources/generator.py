@@ -57,7 +57,7 @@ def generate_comments(spark: SparkSession, vocab_lines: DataFrame, partitions: i
     milliseconds. Ids may repeat.
     """
     tokens = vocabulary_tokens(vocab_lines)
-    n_tokens = tokens.agg(F.count(F.lit(1)).alias("n_tokens"))
+    n_tokens = tokens.agg(F.count(F.lit(1))).scalar()
     total = partitions * rows_per_partition
     rows = spark.range(0, total, 1, numPartitions=partitions).withColumnRenamed("id", "row")
     r = F.col("row")
@@ -73,9 +73,8 @@ def generate_comments(spark: SparkSession, vocab_lines: DataFrame, partitions: i
     )
     # One row per drawn word, joined to the vocabulary by index, then regrouped per comment
     # (at most 30 words per group).
-    draws = base.select("row", F.explode(F.sequence(F.lit(1), F.col("n_words"))).alias("i")).crossJoin(
-        F.broadcast(n_tokens)
-    ).select("row", "i", _draw(seed, F.col("row"), "word", F.col("n_tokens"), F.col("i")).alias("idx"))
+    draws = base.select("row", F.explode(F.sequence(F.lit(1), F.col("n_words"))).alias("i")).select(
+        "row", "i", _draw(seed, F.col("row"), "word", n_tokens, F.col("i")).alias("idx"))
     words = draws.join(tokens, "idx").groupBy("row").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", "word"))), lambda x: x["word"]), " ").alias("Text")
     )
