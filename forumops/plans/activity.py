@@ -29,14 +29,13 @@ def user_activity_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user_id, reputation, num_posts, bin): 'aboveAverage' when num_posts ≥ the mean posts
     per owner, else 'belowAverage'; owners unknown to users stay with a NULL reputation.
 
-    The total and the owner count are scalar subqueries, computed once; the comparison is
-    made in integers (num_posts × owners ≥ total) so it is exact.
+    The mean is one scalar subquery, computed once. The comparison is exact: a whole-number
+    count can equal the mean only when the mean is a whole number, which the division of two
+    counts represents exactly.
     """
     counts = _owner_counts(spark, data_dir)
-    total = counts.agg(F.sum("num_posts")).scalar()
-    owners = counts.agg(F.count(F.lit(1))).scalar()
-    binned = counts.withColumn(
-        "bin", F.when(F.col("num_posts") * owners >= total, F.lit(ABOVE)).otherwise(F.lit(BELOW)))
+    mean = counts.agg(F.sum("num_posts") / F.count(F.lit(1))).scalar()
+    binned = counts.withColumn("bin", F.when(F.col("num_posts") >= mean, F.lit(ABOVE)).otherwise(F.lit(BELOW)))
     reps = _reputations(spark, data_dir)
     joined = binned.join(reps, binned["user_id"] == reps["_uid"], "left")
     return joined.select("user_id", "reputation", "num_posts", "bin")
