@@ -76,20 +76,20 @@ def hourly_counts(comments: DataFrame) -> DataFrame:
 
 
 def run_comment_activity(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         available_now: bool = True, glob: str | None = None) -> StreamingQuery:
-    return _start(comment_activity(comment_stream(spark, source, glob=glob)), table, checkpoint,
+        available_now: bool = True, glob: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
+    return _start(comment_activity(comment_stream(spark, source, files_per_batch, glob=glob)), table, checkpoint,
                   available_now=available_now)
 
 
 def run_post_activity(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      available_now: bool = True, glob: str | None = None) -> StreamingQuery:
-    return _start(post_activity(comment_stream(spark, source, glob=glob)), table, checkpoint,
+        available_now: bool = True, glob: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
+    return _start(post_activity(comment_stream(spark, source, files_per_batch, glob=glob)), table, checkpoint,
                   available_now=available_now)
 
 
 def run_hourly_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      available_now: bool = True, glob: str | None = None) -> StreamingQuery:
-    return _start(hourly_counts(comment_stream(spark, source, glob=glob)), table, checkpoint,
+        available_now: bool = True, glob: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
+    return _start(hourly_counts(comment_stream(spark, source, files_per_batch, glob=glob)), table, checkpoint,
                   available_now=available_now)
 
 

@@ -59,8 +59,8 @@ def hourly_counts_watermarked(comments: DataFrame, lateness: str = "1 hour") ->
 
 def run_hourly_counts_watermarked(spark: SparkSession, source: str, table: str, checkpoint: str,
                                   lateness: str = "1 hour", available_now: bool = True,
-                                  glob: str | None = None) -> StreamingQuery:
-    df = hourly_counts_watermarked(comment_stream(spark, source, glob=glob), lateness)
+                                  glob: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
+    df = hourly_counts_watermarked(comment_stream(spark, source, files_per_batch, glob=glob), lateness)
     writer = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(changelog.changelog_writer(table)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -99,8 +99,8 @@ def _flag_batch(table: str, lateness_seconds: int):
 
 def run_flag_late_comments(spark: SparkSession, source: str, table: str, checkpoint: str,
                            lateness_seconds: int = 3600, available_now: bool = True,
-                           glob: str | None = None) -> StreamingQuery:
-    df = comment_stream(spark, source, glob=glob)
+                           glob: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
+    df = comment_stream(spark, source, files_per_batch, glob=glob)
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_flag_batch(table, lateness_seconds))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
