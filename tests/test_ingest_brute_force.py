@@ -72,3 +72,38 @@ def test_ingest_matches_python_parser(spark, data_root, folder, entity):
     got = {(r["file"], r["line_no"]): {k: r[k] for k in types} for r in ingest.ingest(spark, d, entity).collect()}
     assert set(got) == set(want)
     assert got == want
+
+
+def _typed(attrs, schema):
+    return tuple(_value(attrs.get(f.name), KINDS[type(f.dataType).__name__]) for f in schema.fields)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_thread_documents_match_python_parser(spark, data_root, folder):
+    from forumops.plans import nested
+    from forumops.sources.threads import ANSWER_FIELDS, COMMENT_FIELDS, QUESTION_FIELDS
+
+    d = os.path.join(data_root, folder)
+    want = {}
+    for doc_no, line in duckdb_rows(d, "SELECT doc_no, line FROM thread_lines"):
+        try:
+            el = ET.fromstring(line.lstrip(" \t\n\r\x0b\x0c﻿"))
+        except ET.ParseError:
+            continue
+        if el.tag != "post":
+            continue
+        answers = [c for c in el if c.tag == "post"]
+        want[doc_no] = (
+            _typed(el.attrib, QUESTION_FIELDS),
+            [_typed(c.attrib, COMMENT_FIELDS) for c in el if c.tag == "comment"],
+            [_typed(a.attrib, ANSWER_FIELDS) for a in answers],
+            [_typed(c.attrib, COMMENT_FIELDS) for a in answers for c in a if c.tag == "comment"],
+        )
+    got = {}
+    for r in nested.read_thread_documents(spark, d).collect():
+        got[r["doc_no"]] = (
+            tuple(r[f.name] for f in QUESTION_FIELDS.fields),
+            [tuple(c) for c in r["comments"]], [tuple(a) for a in r["answers"]],
+            [tuple(c) for c in r["answer_comments"]],
+        )
+    assert got == want
