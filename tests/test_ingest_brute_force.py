@@ -107,3 +107,49 @@ def test_thread_documents_match_python_parser(spark, data_root, folder):
             [tuple(c) for c in r["answer_comments"]],
         )
     assert got == want
+
+
+def _records(lines):
+    for _, _, line in lines:
+        text = line.lstrip(" \t\n\r\x0b\x0c﻿")
+        if not text.startswith("<row"):
+            continue
+        try:
+            el = ET.fromstring(text)
+        except ET.ParseError:
+            continue
+        if el.tag == "row" and not len(el):
+            yield el.attrib
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dump_reports_match_python_parser(spark, data_root, folder):
+    from forumops.functions.states import US_STATES
+
+    d = os.path.join(data_root, folder)
+    comment_lines = duckdb_rows(d, "SELECT file, line_no, line FROM dump_lines WHERE starts_with(file, 'comments/')")
+    acc = {}
+    for a in _records(comment_lines):
+        uid = _value(a.get("UserId"), "long")
+        key = str(uid) if uid is not None else (a.get("UserDisplayName") or None)
+        when = _value(a.get("CreationDate"), "time")
+        if key is None or when is None:
+            continue
+        lo, hi, n = acc.get(key, (when, when, 0))
+        acc[key] = (min(lo, when), max(hi, when), n + 1)
+    fmt = lambda t: t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}"
+    want = sorted(f"{k}\t{{firstDatePost={fmt(lo)}, lastDatePost={fmt(hi)}, count={n}}}" for k, (lo, hi, n) in acc.items())
+    assert sorted(r["line"] for r in ingest.dump_comment_activity_report(spark, d).collect()) == want
+
+    user_lines = duckdb_rows(d, "SELECT file, line_no, line FROM dump_lines WHERE starts_with(file, 'users/')")
+    counts = {}
+    for a in _records(user_lines):
+        loc = a.get("Location")
+        if not loc:
+            label = "Null or Empty"
+        else:
+            hits = [p for p in re.split(r"[ \t\n\x0b\x0c\r]", loc) if p in US_STATES]
+            label = hits[0] if hits else "Unknown"
+        counts[label] = counts.get(label, 0) + 1
+    want = sorted(f"{k} - {v}" for k, v in counts.items())
+    assert sorted(r["line"] for r in ingest.dump_users_per_state_report(spark, d).collect()) == want
