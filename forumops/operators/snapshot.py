@@ -22,6 +22,11 @@ def current_users(users: DataFrame) -> DataFrame:
     return latest_per_key(users, "Id", "LastAccessDate")
 
 
-def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key where rows sharing the key are copies of each other."""
-    return df.dropDuplicates([key])
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Remove repeated copies of whole rows (tables whose rows sharing an id are copies).
+
+    Whole-row duplicates are removed by hash aggregation with a partial step per task;
+    keeping the first row per id instead would need a sort-based aggregate for string
+    columns, sorting every row with its text.
+    """
+    return df.distinct()

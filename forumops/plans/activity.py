@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumops.operators import aggregates
-from forumops.operators.snapshot import current_users, one_per_key
+from forumops.operators.snapshot import current_users, drop_copies
 from forumops.sources import kv_text, sinks
 from forumops.sources.tables import read_table
 
@@ -114,12 +114,12 @@ def user_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     partial row per task.
     """
     users = current_users(read_table(spark, data_dir, "users")).select("Id", "DisplayName", "Reputation")
-    posts = one_per_key(read_table(spark, data_dir, "posts").select("Id", "OwnerUserId", "PostTypeId"), "Id")
+    posts = drop_copies(read_table(spark, data_dir, "posts").select("Id", "OwnerUserId", "PostTypeId"))
     pc = posts.filter(F.col("OwnerUserId").isNotNull()).groupBy(F.col("OwnerUserId").alias("_pid")).agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count_if(F.col("PostTypeId") == 1).alias("n_questions"),
         F.count_if(F.col("PostTypeId") == 2).alias("n_answers"))
-    comments = one_per_key(read_table(spark, data_dir, "comments").select("Id", "UserId", "CreationDate"), "Id")
+    comments = drop_copies(read_table(spark, data_dir, "comments").select("Id", "UserId", "CreationDate"))
     cc = comments.filter(F.col("UserId").isNotNull()).groupBy(F.col("UserId").alias("_cid")).agg(
         F.count(F.lit(1)).alias("n_comments"), F.min("CreationDate").alias("first_comment"),
         F.max("CreationDate").alias("last_comment"))

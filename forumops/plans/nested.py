@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forumops.functions.xml import attributes, row_element
 from forumops.operators import nesting
-from forumops.operators.snapshot import one_per_key
+from forumops.operators.snapshot import drop_copies
 from forumops.sources import sinks, threads
 from forumops.sources.tables import COMMENTS, POSTS, read_table
 
@@ -17,11 +17,11 @@ ANSWER_FIELDS = ["Id", "PostTypeId", "ParentId", "CreationDate", "Score", "Body"
 
 
 def _distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_per_key(read_table(spark, data_dir, "posts"), "Id")
+    return drop_copies(read_table(spark, data_dir, "posts"))
 
 
 def _distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return one_per_key(read_table(spark, data_dir, "comments"), "Id")
+    return drop_copies(read_table(spark, data_dir, "comments"))
 
 
 def posts_with_comments(spark: SparkSession, data_dir: str) -> DataFrame:

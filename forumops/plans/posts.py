@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forumops.functions.text import links, tag_names, words
 from forumops.operators import aggregates, joins, layout, similarity
-from forumops.operators.snapshot import one_per_key
+from forumops.operators.snapshot import drop_copies
 from forumops.sources import sinks
 from forumops.sources.tables import POSTS, read_table
 
@@ -96,7 +96,7 @@ def tag_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each answered question, the earliest answer (ties by Id) and the delay in seconds."""
     p = _posts(spark, data_dir).select("Id", "PostTypeId", "ParentId", "CreationDate")
-    questions = one_per_key(p.filter(F.col("PostTypeId") == 1), "Id").select(
+    questions = drop_copies(p.filter(F.col("PostTypeId") == 1)).select(
         F.col("Id"), F.col("CreationDate").alias("q_time"))
     answers = p.filter((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull())
     first = answers.groupBy("ParentId").agg(F.min(F.struct("CreationDate", "Id")).alias("_a"))
@@ -122,7 +122,7 @@ def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct lower-cased tags on the same question, with the number of distinct
     questions carrying both (tag_a < tag_b). Pairs are formed within one question's tags only,
     so the work per question is bounded by its own tag list."""
-    q = one_per_key(_posts(spark, data_dir).select("Id", "PostTypeId", "Tags").filter(F.col("PostTypeId") == 1), "Id")
+    q = drop_copies(_posts(spark, data_dir).select("Id", "PostTypeId", "Tags").filter(F.col("PostTypeId") == 1))
     tags = q.select("Id", F.array_sort(F.array_distinct(tag_names("Tags"))).alias("t"))
     pairs = tags.select("Id", F.explode(F.flatten(F.transform(
         "t", lambda a, i: F.transform(F.slice("t", i + 2, F.lit(1_000_000)), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
@@ -140,7 +140,7 @@ def answer_score_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    p = one_per_key(_posts(spark, data_dir).select("Id", "PostTypeId", "ParentId", "Score"), "Id")
+    p = drop_copies(_posts(spark, data_dir).select("Id", "PostTypeId", "ParentId", "Score"))
     questions = p.filter(F.col("PostTypeId") == 1).select(F.col("Id").alias("_q"))
     answers = p.filter((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull())
     w = Window.partitionBy("ParentId").orderBy(F.col("Score").desc_nulls_last(), F.col("Id").asc())

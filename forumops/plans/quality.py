@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumops.operators import layout
-from forumops.operators.snapshot import one_per_key
+from forumops.operators.snapshot import drop_copies
 from forumops.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def _distinct_children(df: DataFrame, parent: str, child_id: str, name: str) ->
 
 def post_comment_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose CommentCount (NULL as 0) differs from their distinct comments."""
-    posts = one_per_key(read_table(spark, data_dir, "posts").select("Id", "CommentCount"), "Id")
+    posts = drop_copies(read_table(spark, data_dir, "posts").select("Id", "CommentCount"))
     actual = _distinct_children(read_table(spark, data_dir, "comments"), "PostId", "Id", "actual")
     j = posts.join(actual, posts["Id"] == actual["_p"], "left")
     out = j.select("Id", F.coalesce(F.col("CommentCount"), F.lit(0)).alias("stored"),
@@ -31,7 +31,7 @@ def post_comment_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_answer_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions whose AnswerCount (NULL as 0) differs from their distinct answers."""
     posts = read_table(spark, data_dir, "posts").select("Id", "PostTypeId", "ParentId", "AnswerCount")
-    questions = one_per_key(posts.filter(F.col("PostTypeId") == 1), "Id")
+    questions = drop_copies(posts.filter(F.col("PostTypeId") == 1))
     actual = _distinct_children(posts.filter(F.col("PostTypeId") == 2), "ParentId", "Id", "actual")
     j = questions.join(actual, questions["Id"] == actual["_p"], "left")
     out = j.select("Id", F.coalesce(F.col("AnswerCount"), F.lit(0)).alias("stored"),
@@ -72,8 +72,7 @@ def accepted_answer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ``problem`` is 'missing' when no post has that Id, and 'not an answer of this question'
     when the post exists but is not an answer (PostTypeId 2) whose ParentId is the question.
     """
-    posts = one_per_key(read_table(spark, data_dir, "posts").select("Id", "PostTypeId", "ParentId", "AcceptedAnswerId"),
-                        "Id")
+    posts = drop_copies(read_table(spark, data_dir, "posts").select("Id", "PostTypeId", "ParentId", "AcceptedAnswerId"))
     questions = posts.filter((F.col("PostTypeId") == 1) & F.col("AcceptedAnswerId").isNotNull()).select(
         "Id", "AcceptedAnswerId")
     targets = posts.select(F.col("Id").alias("_aid"), F.col("PostTypeId").alias("_type"), F.col("ParentId").alias("_parent"))
