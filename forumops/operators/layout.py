@@ -20,13 +20,15 @@ def distinct_top_k(df: DataFrame, value: str, tiebreak: str, k: int = 10,
                    rank_name: str = "rank") -> DataFrame:
     """The ``k`` highest distinct values of ``value``, each with the row of least ``tiebreak``.
 
-    One row per value is chosen by aggregation (partial per task), then the top k values.
+    ``tiebreak`` must tell rows with the same value apart. The least tiebreak per value is a
+    hash aggregate (partial per task), the top k values a per-task then final top-k, and the k
+    chosen rows are fetched with a broadcast of those at most k keys.
     """
-    cols = [c for c in df.columns]
-    per_value = df.groupBy(value).agg(F.min_by(F.struct(*cols), F.col(tiebreak)).alias("_r"))
-    head = per_value.orderBy(F.col(value).desc()).limit(k)
-    ranked = head.withColumn(rank_name, F.row_number().over(Window.orderBy(F.col(value).desc())).cast("int"))
-    return ranked.select(rank_name, *[F.col("_r")[c].alias(c) for c in cols])
+    per_value = df.groupBy(F.col(value).alias("_v")).agg(F.min(tiebreak).alias("_t"))
+    head = per_value.orderBy(F.col("_v").desc()).limit(k)
+    ranked = head.withColumn(rank_name, F.row_number().over(Window.orderBy(F.col("_v").desc())).cast("int"))
+    picked = df.join(F.broadcast(ranked), (df[value] == ranked["_v"]) & (df[tiebreak] == ranked["_t"]))
+    return picked.select(rank_name, *[df[c] for c in df.columns])
 
 
 def total_sort(df: DataFrame, keys: list[str], partitions: int) -> DataFrame:
