@@ -72,9 +72,10 @@ def with_time_parts(df, col: str, fmt: str | None = None, prefix: str = ""):
     """Adds hour of day, year and calendar date of a time column; rows without a time are
     dropped.
 
-    A string column is parsed first: with ``fmt=None`` by the export format (strict), else with
-    a Spark datetime pattern; a value that does not parse drops the row. Times are taken as
-    written, with no zone shift.
+    A string column is parsed first: with ``fmt=None`` by the export format (strict, built from
+    the fields, so no zone applies), else with a Spark datetime pattern, which Spark parses in
+    the session time zone (use a UTC session for such patterns). A value that does not parse
+    drops the row. Times are taken as written, with no zone shift.
     """
     from pyspark.sql import types as T
 
