@@ -149,3 +149,25 @@ def answer_score_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = answers.groupBy(F.col("ParentId").alias("_p")).agg(F.count(F.lit(1)).alias("n_answers"))
     out = leaders.join(counts, leaders["ParentId"] == counts["_p"]).join(questions, F.col("ParentId") == F.col("_q"))
     return out.select(F.col("ParentId").alias("Id"), "top_answer_id", "top_score", "n_answers")
+
+
+def editor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per last editor: the distinct posts they edited last, and the latest LastActivityDate
+    among those posts. Editors missing from users are kept."""
+    p = drop_copies(_posts(spark, data_dir).select("Id", "LastEditorUserId", "LastActivityDate"))
+    return p.filter(F.col("LastEditorUserId").isNotNull()).groupBy("LastEditorUserId").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.max("LastActivityDate").alias("last_activity"))
+
+
+def tag_favorite_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lower-cased tag: the question with the highest FavoriteCount (NULL lowest, ties by
+    smaller Id) and that count. A rank-1 window per tag, limited partially before the shuffle,
+    so a very common tag ships one candidate per task."""
+    from pyspark.sql import Window
+
+    q = drop_copies(_posts(spark, data_dir).select("Id", "PostTypeId", "Tags", "FavoriteCount").filter(
+        F.col("PostTypeId") == 1))
+    t = q.select("Id", "FavoriteCount", F.explode(F.array_distinct(tag_names("Tags"))).alias("tag"))
+    w = Window.partitionBy("tag").orderBy(F.col("FavoriteCount").desc_nulls_last(), F.col("Id").asc())
+    return t.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(
+        "tag", F.col("Id").alias("question_id"), F.col("FavoriteCount").alias("favorite_count"))
