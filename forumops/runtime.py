@@ -2,13 +2,12 @@
 stream checkpoints).
 
 The location comes from the session's ``spark.checkpoint.dir`` setting, which on a cluster
-names a folder every executor can reach. Only a local-mode session with no setting gets a
-private temporary folder, so tests and single-machine runs work without configuration.
+names a folder every executor can reach. Without that setting a folder below the session's
+warehouse (``spark.sql.warehouse.dir``) is used, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +22,13 @@ def _context(spark: SparkSession):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate data, from ``spark.checkpoint.dir``."""
+    """The shared folder for intermediate data: ``spark.checkpoint.dir``, else a folder below
+    the warehouse."""
     sc = _context(spark)
     root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
-    if root and sc is not None and not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
     if not root:
-        if sc is None or not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="forumops-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
