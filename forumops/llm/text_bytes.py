@@ -122,3 +122,31 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield mix(np.array([whole], dtype=np.uint64))
             else:
                 yield np.zeros(0, dtype=np.uint64)
+
+
+def run_counts(column: pa.Array, buckets: int, sizes: tuple[int, ...], lower: bool = False) -> Iterator[np.ndarray]:
+    """For each text, how many of its byte runs of the given sizes fall in each hash bucket.
+
+    ``buckets`` is a power of two; runs never cross from one text into the next.
+    """
+    shift = np.uint64(65 - buckets.bit_length())
+    for _, _, data, offsets in text_blocks(column):
+        values, parts = byte_values(4, lower)[data], []
+        for size in sizes:
+            hashed = np.zeros(max(0, len(data) - size + 1), dtype=np.uint64)
+            for k in range(size):
+                hashed = hashed * np.uint64(_ODD) + values[k: k + len(hashed)]
+            hashed = ((hashed ^ (hashed >> np.uint64(29))) * np.uint64(_ODD) >> shift).astype(np.int64)
+            parts.append((size, hashed))
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+            yield sum(np.bincount(hashed[a: max(a, b - size + 1)], minlength=buckets) for size, hashed in parts)
+
+
+def word_buckets(column: pa.Array, buckets: int) -> Iterator[np.ndarray]:
+    """For each text the distinct hash buckets of its words, A-Z lower-cased."""
+    shift = np.uint64(65 - buckets.bit_length())
+    for _, _, data, offsets in text_blocks(column):
+        starts, ends, firsts = words(data, offsets)
+        hashed = (SubstringHashes(data, lower=True).of(starts, ends) >> shift).astype(np.int64)
+        for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
+            yield np.unique(hashed[a:b])
