@@ -50,6 +50,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new shared Parquet table and read it back.
+
+    Like ``materialize``, for larger intermediate results: the files are compressed, and later
+    steps read only the columns they need.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
