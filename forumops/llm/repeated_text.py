@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumops.llm.text_bytes import SubstringHashes, mix, text_blocks
@@ -155,6 +155,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return joined.mapInArrow(cut, docs.withColumns({"kept": F.lit(b""), "removed": F.lit(None).cast("array<struct<start:long,end:long>>")}).schema)
 
 
+def whole_characters(data: str) -> Column:
+    """A column of UTF-8 bytes as text, without characters of which a cut left only a part."""
+    return F.replace(F.make_valid_utf8(F.col(data).cast("string")), F.lit("\ufffd"), F.lit(""))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands elsewhere too, and a digest of the rest."""
     docs = without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
