@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumops.llm import language, length_buckets, minhash, quality, repeated_text
+from forumops.llm import language, length_buckets, minhash, repeated_text, text_quality
 from forumops.runtime import store
 from forumops.sources.tables import read_table
 
@@ -21,7 +21,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are unlikely to get the best rating."""
-    return quality.grade(docs, quality.train(docs, quality.document_ratings(spark, sf_dir))).where("accepted").select(docs.columns)
+    return text_quality.grade(docs, text_quality.train(docs, text_quality.document_ratings(spark, sf_dir))).where("accepted").select(docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

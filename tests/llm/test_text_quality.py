@@ -1,6 +1,6 @@
 import random
 
-from forumops.llm import quality
+from forumops.llm import text_quality as quality
 
 
 def texts(seed, n):
