@@ -96,7 +96,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     def describe(batches):
         for batch in batches:
-            shares = [row.tobytes() for row in averages(batch["text"]).astype(np.float16)]
+            shares = [averages(batch["text"].slice(k, 1)).astype(np.float16).tobytes() for k in range(batch.num_rows)]
             yield pa.RecordBatch.from_arrays([batch["lang"], batch["place"], pa.array(shares, pa.binary())], ["lang", "place", "shares"])
 
     found = chosen.select("text", "lang", "place").mapInArrow(describe, "lang string, place int, shares binary").collect()
@@ -118,8 +118,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text
     def run(batches):
         for batch in batches:
             *columns, lettered = batch.columns
-            shares = averages(batch[text_col])
-            scores = model.scores(shares) if len(shares) else np.zeros((0, 1))
+            parts = [model.scores(averages(batch[text_col].slice(at, 250))) for at in range(0, max(1, batch.num_rows), 250)]
+            scores = np.concatenate(parts)
             ok = np.array(lettered.to_pylist(), dtype=bool)
             best = np.where(ok, scores.max(axis=1), 0.0)
             langs = np.where(ok, np.array(model.languages, dtype=object)[scores.argmax(axis=1)], UNKNOWN)

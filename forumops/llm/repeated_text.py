@@ -28,6 +28,7 @@ from forumops.sources.tables import read_table
 
 #: Bytes by which positions are chosen, and bytes of one text looked at together.
 GRAM, PIECE = 16, 1 << 18
+BUCKETS = 1 << 20
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,6 +91,14 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[dict]]:
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)), runs
 
 
+def _holding(docs: DataFrame, id_col: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose id may be in ``ids`` (or with ``left_anti`` the others), found
+    without moving any text: at most ``BUCKETS`` hash buckets of ids are broadcast."""
+    bucket = F.pmod(F.xxhash64(F.col(id_col).cast("long")), F.lit(BUCKETS))
+    wanted = ids.select(F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).alias("_bucket")).distinct()
+    return docs.join(F.broadcast(wanted), bucket == F.col("_bucket"), how)
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 400) -> DataFrame:
     """``docs`` with ``kept`` and ``removed`` added or replaced.
 
@@ -134,12 +143,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                      pa.array(SubstringHashes(data).of(at, at + least).view(np.int64)), pa.array(np.repeat(found.field("single").to_numpy(zero_copy_only=False), more))],
                     ["id", "start", "shared", "window", "single"])
 
-    each = store(texts.join(by_text, "id").mapInArrow(windows, "id long, start long, shared long, window long, single boolean"), "windows")
+    each = store(_holding(texts, "id", open_places).join(by_text, "id").mapInArrow(windows, "id long, start long, shared long, window long, single boolean"), "windows")
     repeated = each.groupBy("shared", "window").agg(F.count("*").alias("n")).where("n > 1").select("shared", "window")
     singles = each.where("single").join(repeated, ["shared", "window"], "left_semi")
     spans = settled.select("id", "start", (F.col("start") + F.col("more") + least).alias("end")).unionByName(
         singles.select("id", "start", (F.col("start") + least).alias("end")))
-    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("removed"))
+    spans = store(spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("removed")), "spans")
 
     def cut(batches):
         for batch in batches:
@@ -151,8 +160,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     [*part.columns[:-1], pa.array([c[0] for c in cuts], pa.binary()), pa.array([c[1] for c in cuts], part["removed"].type)],
                     [*part.schema.names[:-1], "kept", "removed"])
 
-    joined = docs.join(spans.withColumnRenamed("id", "_id"), F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
-    return joined.mapInArrow(cut, docs.withColumns({"kept": F.lit(b""), "removed": F.lit(None).cast("array<struct<start:long,end:long>>")}).schema)
+    result = docs.withColumns({"kept": F.coalesce(F.col(text_col), F.lit("")).cast("binary"), "removed": F.array().cast("array<struct<start:long,end:long>>")})
+    found = _holding(docs, id_col, spans).join(spans.withColumnRenamed("id", "_id"), F.col(id_col).cast("long") == F.col("_id"), "left").drop("_id")
+    return found.mapInArrow(cut, result.schema).unionByName(_holding(result, id_col, spans, "left_anti"))
 
 
 def whole_characters(data: str) -> Column:
