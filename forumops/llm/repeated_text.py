@@ -131,6 +131,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_places = contexts.join(mixed, "shared", "left_semi").select("one.*", "shared", (F.col("n") == 1).alias("single"))
     by_text = open_places.groupBy("id").agg(F.collect_list(F.struct("start", "more", "shared", "single")).alias("places"))
 
+    # A window's key is its hash and half of that of the bytes its position shares: 96 bits.
     def windows(batches):
         for batch in batches:
             for k in range(batch.num_rows):
@@ -139,11 +140,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 starts, more = found.field("start").to_numpy(), found.field("more").to_numpy().astype(np.int64) + 1
                 at = np.repeat(starts, more) + np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), batch["id"][k].as_py())), pa.array(at), pa.array(np.repeat(found.field("shared").to_numpy(), more)),
+                    [pa.array(np.full(len(at), batch["id"][k].as_py())), pa.array(at), pa.array(np.repeat((found.field("shared").to_numpy() >> 32).astype(np.int32), more)),
                      pa.array(SubstringHashes(data).of(at, at + least).view(np.int64)), pa.array(np.repeat(found.field("single").to_numpy(zero_copy_only=False), more))],
                     ["id", "start", "shared", "window", "single"])
 
-    each = store(_holding(texts, "id", open_places).join(by_text, "id").mapInArrow(windows, "id long, start long, shared long, window long, single boolean"), "windows")
+    each = store(_holding(texts, "id", open_places).join(by_text, "id").mapInArrow(windows, "id long, start long, shared int, window long, single boolean"), "windows")
     repeated = each.groupBy("shared", "window").agg(F.count("*").alias("n")).where("n > 1").select("shared", "window")
     singles = each.where("single").join(repeated, ["shared", "window"], "left_semi")
     spans = settled.select("id", "start", (F.col("start") + F.col("more") + least).alias("end")).unionByName(
