@@ -49,15 +49,6 @@ def attributes(schema: T.StructType, prefix: str = "") -> Column:
     return F.concat_ws("", *parts)
 
 
-def attributes_of(struct: Column, schema: T.StructType) -> Column:
-    """As :func:`attributes`, for the fields of a struct column (such as a lambda variable)."""
-    parts = [
-        F.concat(F.lit(f' {f.name}="'), attribute_value(struct[f.name], f.dataType), F.lit('"'))
-        for f in schema.fields
-    ]
-    return F.concat_ws("", *parts)
-
-
 def row_element(schema: T.StructType, tag: str = "row") -> Column:
     """One self-closing element per row: ``<row Name="value" ... />``."""
     return F.concat(F.lit("<" + tag), attributes(schema), F.lit(" />"))

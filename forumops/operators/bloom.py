@@ -7,8 +7,6 @@ the data, which is what makes broadcasting it safe.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +28,12 @@ def build_bloom(df: DataFrame, key: str, bits: int = 1_000_000, hashes: int = 8)
     masks = pos.select(
         F.floor(F.col("p") / 64).cast("int").alias("w"),
         F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("p") % 64).cast("int")).alias("m"),
-    ).groupBy("w").agg(F.bit_or("m").alias("m"))
-    dense = masks.agg(F.map_from_entries(F.collect_list(F.struct("w", "m"))).alias("_m")).select(
-        F.lit(bits).alias("bits"),
-        F.lit(hashes).alias("hashes"),
-        F.transform(F.sequence(F.lit(0), F.lit(n_words - 1)),
-                    lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0).cast("bigint"))).alias("words"),
     )
-    return dense
+    # A zero mask for every word makes the sorted words an array without gaps.
+    zeros = df.sparkSession.range(n_words).select(F.col("id").cast("int").alias("w"), F.lit(0).cast("bigint").alias("m"))
+    words = masks.unionByName(zeros).groupBy("w").agg(F.bit_or("m").alias("m"))
+    return words.agg(F.array_sort(F.collect_list(F.struct("w", "m"))).alias("_w")).select(
+        F.lit(bits).alias("bits"), F.lit(hashes).alias("hashes"), F.col("_w.m").alias("words"))
 
 
 def might_contain(key: Column, bits: int, hashes: int, words: Column) -> Column:
@@ -57,39 +53,3 @@ def bloom_filter_rows(df: DataFrame, key: str, bloom: DataFrame, bits: int, hash
     false negatives. The one-row filter is broadcast to every task."""
     joined = df.crossJoin(F.broadcast(bloom.select(F.col("words").alias("_bloom_words"))))
     return joined.filter(might_contain(F.col(key), bits, hashes, F.col("_bloom_words"))).drop("_bloom_words")
-
-
-def optimal_size(n: int, fpp: float) -> tuple[int, int]:
-    """(bits, hashes) for ``n`` keys at false-positive rate ``fpp``: m = -n ln p / (ln 2)^2 and
-    k = (m / n) ln 2."""
-    n = max(n, 1)
-    bits = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    hashes = max(1, int(round(bits / n * math.log(2))))
-    return bits, hashes
-
-
-def bloom_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, left_filter,
-               bits: int | None = None, hashes: int | None = None, left_prefix: str = "", right_prefix: str = "",
-               fpp: float = 0.01, max_bytes: int = 64 << 20) -> DataFrame:
-    """Inner join of the filtered ``left`` rows to ``right``, pruning ``right`` before the shuffle.
-
-    A Bloom filter of the qualifying left keys is built by aggregation and broadcast; right
-    rows whose key it cannot contain are dropped in the scan's tasks, so only candidate rows
-    reach the join. Without ``bits`` the filter is sized for ``fpp`` from the number of
-    qualifying keys (one counting pass); when it would exceed ``max_bytes`` the plain join is
-    used instead. The join itself is exact: false positives find no partner. Outer modes are
-    not offered, as false positives would leak into them.
-    """
-    from forumops.operators.joins import equi_join
-
-    kept = left.filter(left_filter)
-    keys = kept.select(left_on).filter(F.col(left_on).isNotNull()).distinct()
-    if bits is None:
-        bits, sized_hashes = optimal_size(keys.count(), fpp)
-        hashes = hashes or sized_hashes
-    hashes = hashes or 8
-    if bits // 8 > max_bytes:
-        return equi_join(kept, right, left_on, right_on, "inner", left_prefix, right_prefix)
-    sketch = build_bloom(keys, left_on, bits, hashes)
-    pruned = bloom_filter_rows(right, right_on, sketch, bits, hashes)
-    return equi_join(kept, pruned, left_on, right_on, "inner", left_prefix, right_prefix)

@@ -41,14 +41,14 @@ def seeded_order(seed: int, cols: list[str]) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
-def shuffle_rows(df: DataFrame, seed: int) -> DataFrame:
+def shuffle_rows(df: DataFrame, seed: int, position: tuple[str, ...] = ()) -> DataFrame:
     """All rows in a random order fixed by ``seed`` and independent of cluster layout.
 
-    The order key is a hash of the seed and the row's own values (identical rows are
-    interchangeable); the values themselves break hash ties.
+    The order key is a hash of the seed, the row's values and its ``position`` columns, which are
+    dropped. Without a position, repeated rows stand together.
     """
     cols = df.columns
-    return df.withColumn("_o", seeded_order(seed, cols)).orderBy("_o", *cols).drop("_o")
+    return df.withColumn("_o", seeded_order(seed, cols)).orderBy("_o", *cols).drop("_o", *position)
 
 
 def year_shards(df: DataFrame, ts: str, base_year: int = 2010, shards: int = 4) -> DataFrame:

@@ -142,7 +142,7 @@ def daily_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Default grep: comments written only in lower-case ASCII letters and single spaces.
-DEFAULT_GREP_PATTERN = "[a-z]+( [a-z]+)*"
+DEFAULT_GREP_PATTERN = "[a-z]+(?: [a-z]+)*+"
 
 
 def grep_comment_text(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_GREP_PATTERN) -> DataFrame:
@@ -161,10 +161,14 @@ def sample_comments(spark: SparkSession, data_dir: str, percent: float = 30, see
     return filters.sample_rows(c, percent, seed, [F.col("_file"), F.col("_row")]).select(*cols)
 
 
+def _shuffled_anonymous(comments: DataFrame, seed: int) -> DataFrame:
+    columns = ["PostId", "Score", "Text", "CreationDate", "UserDisplayName"]
+    return layout.shuffle_rows(filters.anonymize(comments).select(*columns, "_file", "_row"), seed, ("_file", "_row"))
+
+
 def anonymize_comments(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Comments without Id and UserId, dates cut to the day, in a seeded random order."""
-    anon = filters.anonymize(_comments(spark, data_dir))
-    return layout.shuffle_rows(anon.select("PostId", "Score", "Text", "CreationDate", "UserDisplayName"), seed)
+    return _shuffled_anonymous(read_with_position(spark, data_dir, "comments"), seed)
 
 
 def run_anonymize_comments(spark: SparkSession, data_dir: str, out_path: str, seed: int = 0) -> None:
@@ -178,13 +182,11 @@ def run_anonymize_and_distinct(spark: SparkSession, data_dir: str, out_path: str
     The projected input is materialised once in the shared folder, and both outputs are
     computed from that copy; each output applies its own rejection rule.
     """
-    c = _comments(spark, data_dir)
+    c = read_with_position(spark, data_dir, "comments")
     staged = f"{runtime.fresh_dir(spark, 'comments-read')}"
     c.write.parquet(staged)
     once = spark.read.parquet(staged)
-    anon = layout.shuffle_rows(filters.anonymize(once).select("PostId", "Score", "Text", "CreationDate",
-                                                               "UserDisplayName"), seed)
-    anon.write.parquet(f"{out_path}/anonym")
+    _shuffled_anonymous(once, seed).write.parquet(f"{out_path}/anonym")
     keys = filters.require_key(once.select("UserId", "UserDisplayName"), user_key(), "user_key")
     keys.filter(F.col("reason").isNull()).select("user_key").distinct().write.parquet(f"{out_path}/distinct")
     return out_path

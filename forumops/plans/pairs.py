@@ -69,13 +69,11 @@ def run_users_comments(spark: SparkSession, data_dir: str, out_path: str, how: s
 def high_reputation_comment_join(spark: SparkSession, data_dir: str, min_reputation: int = HIGH_REPUTATION) -> DataFrame:
     """Users with Reputation ≥ 1500 paired with each of their comments (inner only).
 
-    The user filter is pushed into the users scan, and a Bloom filter of the qualifying ids,
-    sized for a 1% false-positive rate, prunes the comments in their scan tasks, so only
-    candidate comments are shuffled to the exact join; the same predicate serves both steps.
+    The user filter is pushed into the users scan; Spark itself adds a Bloom filter to the comment
+    scan where that pays off.
     """
     users, comments = _sides(spark, data_dir)
-    return bloom.bloom_join(users, comments, "Id", "UserId", F.col("Reputation") >= min_reputation,
-                            left_prefix="user_", right_prefix="comment_")
+    return joins.equi_join(users.filter(F.col("Reputation") >= min_reputation), comments, "Id", "UserId", "inner", "user_", "comment_")
 
 
 def build_user_sketch(spark: SparkSession, data_dir: str, min_reputation: int = HIGH_REPUTATION,

@@ -125,7 +125,7 @@ def tag_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     q = drop_copies(_posts(spark, data_dir).select("Id", "PostTypeId", "Tags").filter(F.col("PostTypeId") == 1))
     tags = q.select("Id", F.array_sort(F.array_distinct(tag_names("Tags"))).alias("t"))
     pairs = tags.select("Id", F.explode(F.flatten(F.transform(
-        "t", lambda a, i: F.transform(F.slice("t", i + 2, F.lit(1_000_000)), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
+        "t", lambda a: F.transform(F.filter("t", lambda b: b > a), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
     )).alias("p"))
     return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("n_questions"))

@@ -42,14 +42,14 @@ def question_answer_count_check(spark: SparkSession, data_dir: str) -> DataFrame
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment rows whose PostId names no post."""
     comments = read_table(spark, data_dir, "comments")
-    ids = read_table(spark, data_dir, "posts").select(F.col("Id").alias("_pid")).distinct()
+    ids = read_table(spark, data_dir, "posts").select(F.col("Id").alias("_pid"))
     return comments.join(ids, comments["PostId"] == ids["_pid"], "left_anti")
 
 
 def orphan_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer rows whose ParentId is NULL or names no post."""
     posts = read_table(spark, data_dir, "posts")
-    ids = posts.select(F.col("Id").alias("_pid")).distinct()
+    ids = posts.select(F.col("Id").alias("_pid"))
     answers = posts.filter(F.col("PostTypeId") == 2)
     return answers.join(ids, answers["ParentId"] == ids["_pid"], "left_anti")
 

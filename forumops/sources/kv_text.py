@@ -8,11 +8,6 @@ from pyspark.sql import functions as F
 from forumops.functions.times import parse_integer
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files → one row per line (column ``value``)."""
-    return spark.read.text(paths)
-
-
 def split_key(line: Column) -> tuple[Column, Column]:
     """(key, rest) at the first tab; the rest is empty when there is no tab."""
     parts = F.split(line, "\t", 2)

@@ -51,12 +51,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_with_position(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its file order: ``_file`` and ``_row`` (row index within the file).
 
-    The pair identifies a row whatever the cluster layout, so it can seed per-row choices
-    and order batches in file order.
+    The pair identifies a row whatever the cluster layout and the table's folder, so it can seed
+    per-row choices and order batches in file order.
     """
     df = read_table(spark, data_dir, name)
     return df.select(
         "*",
-        df["_metadata.file_path"].alias("_file"),
+        df["_metadata.file_name"].alias("_file"),
         df["_metadata.row_index"].alias("_row"),
     )

@@ -33,7 +33,7 @@ def _parser_schema() -> str:
     answer = f"struct<{_strings(ANSWER_FIELDS)}, comment: array<{comment}>>"
     return (
         f"struct<{_strings(QUESTION_FIELDS)}, comment: array<{comment}>, "
-        f"post: array<{answer}>, _corrupt_record: string>"
+        f"post: array<{answer}>>"
     )
 
 
@@ -52,12 +52,16 @@ def read_nested_xml(lines: DataFrame, line_col: str = "line", tag: str = "post")
     are the ``<comment>`` children of all answers, answer by answer.
     """
     text = strip_lead(F.col(line_col))
-    x = F.from_xml(text, _parser_schema(), {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
+    wrapper = f"struct<{tag}: array<{_parser_schema()}>, comment: array<string>, _VALUE: string, _corrupt_record: string>"
+    x = F.from_xml(F.concat(F.lit("<w>"), F.rtrim(text), F.lit("</w>")), wrapper, {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                                              "columnNameOfCorruptRecord": "_corrupt_record"})
-    shape = text.rlike("^<" + tag + "[\\s>][\\s\\S]*</" + tag + ">\\s*$")
+    def whole(w: Column) -> Column:
+        return (F.coalesce(text.startswith("<" + tag), F.lit(False)) & w["_corrupt_record"].isNull() & w["comment"].isNull()
+                & F.coalesce(F.size(w[tag]) == 1, F.lit(False)) & (F.trim(F.coalesce(w["_VALUE"], F.lit(""))) == ""))
+
     # One parse per line (see ``xml_dump.classify_rows``).
-    staged = lines.select("*", F.inline(F.array(F.struct(x.alias("_x"), shape.alias("_shape")))))
-    ok = F.col("_shape") & F.col("_x._corrupt_record").isNull()
+    staged = lines.select("*", F.inline(F.array(F.struct(x.alias("_w"))))).select(
+        *lines.columns, F.get(F.col(f"_w.{tag}"), F.lit(0)).alias("_x"), whole(F.col("_w")).alias("ok"))
     answers = F.coalesce(F.col("_x.post"), F.array())
     answer_comments = F.flatten(F.transform(answers, lambda a: F.coalesce(a["comment"], F.array())))
     carry = [c for c in lines.columns if c != line_col]
@@ -67,5 +71,5 @@ def read_nested_xml(lines: DataFrame, line_col: str = "line", tag: str = "post")
         _typed_array(F.col("_x.comment"), COMMENT_FIELDS).alias("comments"),
         _typed_array(answers, ANSWER_FIELDS).alias("answers"),
         _typed_array(answer_comments, COMMENT_FIELDS).alias("answer_comments"),
-        ok.alias("ok"),
+        "ok",
     )

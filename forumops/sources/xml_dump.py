@@ -30,8 +30,7 @@ _PARSE_OPTIONS = {
 
 def string_schema(schema: T.StructType) -> str:
     """The parser schema: each field as an ``_``-prefixed string attribute."""
-    fields = ", ".join(f"_{f.name}: string" for f in schema.fields)
-    return f"struct<{fields}, _corrupt_record: string>"
+    return f"struct<{', '.join(f'_{f.name}: string' for f in schema.fields)}>"
 
 
 def typed_value(raw: Column, data_type: T.DataType) -> Column:
@@ -58,12 +57,15 @@ def classify_rows(lines: DataFrame, schema: T.StructType, line_col: str = "line"
     """
     text = strip_lead(F.col(line_col))
     is_record = text.startswith("<" + tag)
-    parsed = F.from_xml(text, string_schema(schema), _PARSE_OPTIONS)
+    # Inside a wrapper, text or further elements after the record don't escape the parser.
+    wrapper = f"struct<{tag}: array<{string_schema(schema)}>, _VALUE: string, _corrupt_record: string>"
+    parsed = F.from_xml(F.concat(F.lit("<w>"), F.rtrim(text), F.lit("</w>")), wrapper, _PARSE_OPTIONS)
     # Parse once per line: the generator keeps filters on the parsed value from being pushed
     # below it, where the optimiser would copy the parser call into each predicate.
     staged = lines.select("*", F.inline(F.array(F.struct(text.alias("_text"), F.when(is_record, parsed).alias("_x")))))
-    shape_ok = is_single_empty_element(F.col("_text"), tag) & F.col("_x._corrupt_record").isNull()
-    typed = [typed_value(F.col(f"_x._{f.name}"), f.dataType).alias(f.name) for f in schema.fields]
+    shape_ok = (is_single_empty_element(F.col("_text"), tag) & F.col("_x._corrupt_record").isNull()
+                & F.coalesce(F.size(f"_x.{tag}") == 1, F.lit(False)) & (F.trim(F.coalesce("_x._VALUE", F.lit(""))) == ""))
+    typed = [typed_value(F.get(F.col(f"_x.{tag}"), F.lit(0))[f"_{f.name}"], f.dataType).alias(f.name) for f in schema.fields]
     id_ok = F.col(id_col).isNotNull()
     keep_cols = [c for c in lines.columns if c != line_col]
     out = staged.select(*keep_cols, F.col("_text"), F.col("_x").isNotNull().alias("_rec"),

@@ -22,6 +22,16 @@ from pyspark.sql import types as T
 _COMMITS = "batch_id long, attempt string"
 
 
+def read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A parquet table, or None if its path doesn't exist yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt, then commit it."""
     table = table.rstrip("/")
@@ -43,9 +53,8 @@ def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
 def committed_batches(spark: SparkSession, table: str) -> list[str]:
     """One committed attempt folder per batch (a handful of rows: one per micro-batch)."""
     table = table.rstrip("/")
-    try:
-        commits = spark.read.schema(_COMMITS).parquet(f"{table}/_commits")
-    except AnalysisException:
+    commits = read_existing(spark, f"{table}/_commits", _COMMITS)
+    if commits is None:
         return []
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
     return sorted(f"{table}/batch_id={r['batch_id']:012d}/attempt={r['attempt']}" for r in chosen)
@@ -70,9 +79,8 @@ _BASES = "upto long, path string"
 
 
 def _latest_base(spark: SparkSession, table: str):
-    try:
-        bases = spark.read.schema(_BASES).parquet(f"{table.rstrip('/')}/_bases")
-    except AnalysisException:
+    bases = read_existing(spark, f"{table.rstrip('/')}/_bases", _BASES)
+    if bases is None:
         return None
     rows = bases.orderBy(F.col("upto").desc(), F.col("path")).limit(1).collect()
     return (rows[0]["upto"], rows[0]["path"]) if rows else None

@@ -4,8 +4,9 @@ table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -85,24 +86,23 @@ def read_loaded(spark: SparkSession, table: str, schema: T.StructType = COMMENTS
     return changelog.read_all(spark, table, schema)
 
 
-_LOG_SCHEMA = "version long, kind string"
-
+_LOG_SCHEMA = "version long, kind string, path string"
 
-def _log(spark: SparkSession, table: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(f"{table}/_log")
-    except AnalysisException:
-        return None
 
+def _entries(spark: SparkSession, table: str) -> list[tuple[int, str, str]]:
+    """The committed (version, kind, path) entries; a handful of rows, one per merge or compaction."""
+    log = changelog.read_existing(spark, f"{table}/_log", _LOG_SCHEMA)
+    return [] if log is None else sorted(tuple(r) for r in log.collect())
 
-def _entries(spark: SparkSession, table: str) -> list[tuple[int, str]]:
-    """The committed (version, kind) entries; a handful of rows, one per merge or compaction."""
-    log = _log(spark, table)
-    return [] if log is None else sorted((r["version"], r["kind"]) for r in log.collect())
 
-
-def _commit(spark: SparkSession, table: str, version: int, kind: str) -> None:
-    spark.createDataFrame([(version, kind)], _LOG_SCHEMA).write.mode("append").parquet(f"{table}/_log")
+def _write(spark: SparkSession, table: str, rows: DataFrame, kind: str) -> int:
+    """Write the next version into a folder of its own attempt, then commit it to the log. What an
+    interrupted attempt leaves behind is never read and never in the way."""
+    version = max((v for v, _, _ in _entries(spark, table)), default=0) + 1
+    path = f"{kind}={version:09d}/attempt={uuid.uuid4().hex}"
+    rows.write.parquet(f"{table}/{path}")
+    spark.createDataFrame([(version, kind, path)], _LOG_SCHEMA).write.mode("append").parquet(f"{table}/_log")
+    return version
 
 
 def read_current_state(spark: SparkSession, table: str, schema: T.StructType, key: str, order_col: str) -> DataFrame:
@@ -111,10 +111,8 @@ def read_current_state(spark: SparkSession, table: str, schema: T.StructType, ke
     Data folders are written before their log entry, so an interrupted merge is never read.
     """
     entries = _entries(spark, table)
-    bases = [v for v, kind in entries if kind == "base"]
-    start = max(bases) if bases else 0
-    paths = ([f"{table}/base={start:09d}"] if bases else []) + [
-        f"{table}/delta={v:09d}" for v, kind in entries if kind == "delta" and v > start]
+    start = max((v for v, kind, _ in entries if kind == "base"), default=0)
+    paths = [f"{table}/{path}" for v, kind, path in entries if v == start or (kind == "delta" and v > start)]
     if not paths:
         return spark.createDataFrame([], schema)
     return latest_per_key(spark.read.schema(schema).parquet(*paths), key, order_col)
@@ -130,19 +128,11 @@ def upsert_latest(spark: SparkSession, table: str, batch: DataFrame, key: str, o
     greatest ``order_col`` per key, the result does not depend on how rows were split into
     batches, and merging the same batch again changes nothing. Returns the delta's version.
     """
-    entries = _entries(spark, table)
-    version = (max(v for v, _ in entries) if entries else 0) + 1
-    batch.write.parquet(f"{table}/delta={version:09d}")
-    _commit(spark, table, version, "delta")
-    return version
+    return _write(spark, table, batch, "delta")
 
 
 def compact(spark: SparkSession, table: str, schema: T.StructType, key: str, order_col: str) -> int:
     """Write the current state as a new base (hash-partitioned and sorted by key) so that reads
     no longer scan the folded deltas. Returns the base's version."""
-    entries = _entries(spark, table)
-    version = (max(v for v, _ in entries) if entries else 0) + 1
     current = read_current_state(spark, table, schema, key, order_col)
-    current.repartition(key).sortWithinPartitions(key).write.parquet(f"{table}/base={version:09d}")
-    _commit(spark, table, version, "base")
-    return version
+    return _write(spark, table, current.repartition(key).sortWithinPartitions(key), "base")

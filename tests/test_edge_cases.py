@@ -352,3 +352,28 @@ def test_comment_gaps_inside_and_across_hours(spark, tmp_dir):
     d = write_tables(spark, tmp_dir, comments=cs)
     got = rows(comments.user_comment_gaps(spark, d), "user_key", "n_comments", "longest_gap_seconds")
     assert got == [("8", 5, 2 * 86400 + 0.5), ("solo", 1, None)]
+
+
+def test_sample_and_shuffle_do_not_depend_on_the_folder(spark, sf001, tmp_dir):
+    import shutil
+
+    shutil.copy(f"{sf001}/comments.parquet", f"{tmp_dir}/comments.parquet")
+    here, there = (sorted(map(str, comments.sample_comments(spark, d).collect())) for d in (sf001, tmp_dir))
+    assert here == there
+    order = [tuple(r) for r in comments.anonymize_comments(spark, tmp_dir).collect()]
+    assert order == [tuple(r) for r in comments.anonymize_comments(spark, sf001).collect()]
+    assert sum(a == b for a, b in zip(order, order[1:], strict=False)) < 5
+
+
+def test_an_interrupted_merge_is_not_in_the_way(spark, tmp_dir):
+    from forumops.sources.tables import flat_schema
+    from forumops.streaming import loads
+
+    schema, table = flat_schema("k bigint, t int"), f"{tmp_dir}/state"
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    rows((9, 9)).write.parquet(f"{table}/delta=000000001/attempt=cut")
+    loads.upsert_latest(spark, table, rows((1, 1), (2, 1)), "k", "t")
+    rows((9, 9)).write.parquet(f"{table}/base=000000002/attempt=cut")
+    loads.compact(spark, table, schema, "k", "t")
+    loads.upsert_latest(spark, table, rows((1, 2)), "k", "t")
+    assert sorted(map(tuple, loads.read_current_state(spark, table, schema, "k", "t").collect())) == [(1, 2), (2, 1)]

@@ -22,24 +22,6 @@ def test_time_parts_drop_unparsable(spark):
     assert [(r["hour"], r["day"]) for r in custom] == [(18, dt.date(2010, 12, 30))]
 
 
-def test_bloom_join_equals_filter_then_join(spark):
-    left = spark.createDataFrame([(i, i % 3000) for i in range(5000)] + [(None, 5000)], "k long, rep long")
-    right = spark.createDataFrame([(i % 7000, i) for i in range(20000)] + [(None, -1)], "k long, v long")
-    cond = F.col("rep") >= 1500
-    got = bloom.bloom_join(left, right, "k", "k", cond, 100_000, 5, "l_", "r_")
-    want = joins.equi_join(left.filter(cond), right, "k", "k", "inner", "l_", "r_")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    sized = bloom.bloom_join(left, right, "k", "k", cond, left_prefix="l_", right_prefix="r_")
-    assert sorted(map(tuple, sized.collect())) == sorted(map(tuple, want.collect()))
-    plain = bloom.bloom_join(left, right, "k", "k", cond, left_prefix="l_", right_prefix="r_", max_bytes=16)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, want.collect()))
-
-
-def test_optimal_size():
-    bits, hashes = bloom.optimal_size(1000, 0.01)
-    assert 9000 < bits < 10000 and hashes == 7
-
-
 def test_bloom_has_no_false_negatives(spark):
     keys = spark.range(0, 30000, 7).withColumnRenamed("id", "k")
     sketch = bloom.build_bloom(keys, "k", 50_000, 4)

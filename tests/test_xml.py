@@ -7,7 +7,8 @@ import datetime as dt
 
 from tables import ts, write_tables
 from forumops.plans import ingest, nested
-from forumops.sources import xml_dump
+from forumops.sources import threads, xml_dump
+from forumops.sources.tables import flat_schema
 
 BOM = "﻿"
 
@@ -127,3 +128,18 @@ def test_thread_export_shape(spark, tmp_dir):
                     '<comment Id="9" PostId="1" Text="c"/>'
                     '<post Id="2" PostTypeId="2" ParentId="1" Body="a2"><comment Id="8" PostId="2" Text="d"/></post>'
                     '<post Id="3" PostTypeId="2" ParentId="1" Body="a3"></post></post>')
+
+
+def test_only_one_whole_element_is_a_record(spark):
+    """Made-up damaged lines: text after the element, two elements, cut off."""
+    lines = ['<row Id="1" />', ' <row Id="2"/> \t', '<row Id="3" /> x />', '<row Id="4" /> x', '<row Id="5" /><row Id="6" />', '<row Id="7"']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    rows, bad = xml_dump.read_xml_rows(df, flat_schema("Id bigint"))
+    assert sorted(r.Id for r in rows.collect()) == [1, 2] and bad.count() == 4
+
+
+def test_only_one_whole_thread_is_read(spark):
+    """Made-up damaged lines beside a self-closing document."""
+    lines = ['<post Id="1"/>', '<post Id="2"><comment Id="9"/></post>', '<post Id="3"></post><post Id="4"></post>', '<post Id="5"></post> text', '<post Id="6">']
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    assert sorted(r.Id for r in threads.read_nested_xml(df).where("ok").collect()) == [1, 2]
