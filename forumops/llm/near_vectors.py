@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumops.llm.components import components
-from forumops.llm.minhash import Sets
 from forumops.llm.small_worlds import SmallWorld, close_pairs
 from forumops.llm.vectors import is_usable, matrix
 from forumops.runtime import materialize
 from forumops.sources.tables import read_table
 
-#: Vectors in one graph, and vectors that search it in one task.
-SHARD_ROWS, QUERY_ROWS = 20_000, 20_000
+#: Vectors in one graph, vectors that search it in one task, and pairs verified at a time.
+SHARD_ROWS, QUERY_ROWS, PAIRS = 20_000, 20_000, 1 << 16
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -25,6 +24,21 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _joining(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Those of the links a - b that join two groups of nodes, each written between two members.
+
+    ``group`` has for each node one member of its group, and is brought up to date.
+    """
+    new = []
+    apart = group[a] != group[b]
+    for pair in np.unique(group[a[apart]] * len(group) + group[b[apart]]).tolist():
+        x, y = (group[node] for node in divmod(pair, len(group)))
+        if x != y:
+            group[group == x] = y
+            new.append((int(x), int(y)))
+    return new
+
+
 def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", group_col: str = "label", least: float = 0.98) -> DataFrame:
     """(id, n_links, component_id, kept): one row per vector, linked at a cosine of ``least`` or more.
 
@@ -60,17 +74,18 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         graph, ids, n, vectors = pickle.loads(part.loc[stored, "graph"].iloc[0])
         part = part[~stored]
         own, queries = part["id"].to_numpy(dtype=np.int64), _unit(matrix(part["vector"], int(part["width"].iloc[0])))
-        i, j = close_pairs(graph, queries, least)
-        sure = (own[i] != ids[j]) & (np.einsum("nd,nd->n", queries[i], vectors[j]) >= least)
-        i, j = i[sure], j[sure]
-        links = np.bincount(i, weights=n[j], minlength=len(own)).astype(np.int64)
-        every, at = np.unique(np.concatenate([own[i], ids[j]]), return_inverse=True)
-        joined, new = Sets(len(every)), []
-        for a, b in zip(at[: len(i)].tolist(), at[len(i):].tolist(), strict=True):
-            if joined.find(a) != joined.find(b):
-                joined.join(a, b)
-                new.append((every[a], 0, every[b]))
-        return pd.concat([pd.DataFrame({"id": own, "links": links, "other": own}), pd.DataFrame(new, columns=["id", "links", "other"], dtype=np.int64)])
+        every = np.unique(np.concatenate([own, ids]))
+        asking, asked_for = np.searchsorted(every, own), np.searchsorted(every, ids)
+        links, group, new = np.zeros(len(own), dtype=np.int64), np.arange(len(every)), []
+        for rows, near in close_pairs(graph, queries, least):
+            for at in range(0, len(rows), PAIRS):
+                i, j = rows[at: at + PAIRS], near[at: at + PAIRS]
+                sure = (own[i] != ids[j]) & (np.einsum("nd,nd->n", queries[i], vectors[j]) >= least)
+                i, j = i[sure], j[sure]
+                np.add.at(links, i, n[j])
+                new += _joining(group, asking[i], asked_for[j])
+        joining = pd.DataFrame([(every[a], 0, every[b]) for a, b in new], columns=["id", "links", "other"], dtype=np.int64)
+        return pd.concat([pd.DataFrame({"id": own, "links": links, "other": own}), joining])
 
     found = materialize(asked.unionByName(given).groupBy("label", "width", "shard", "block").applyInPandas(search, "id long, links long, other long"))
     joined = components(found.where("id <> other").select(F.col("id").alias("a"), F.col("other").alias("b")))

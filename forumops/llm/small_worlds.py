@@ -8,9 +8,12 @@ run for many vectors at once: rows are inserted in growing batches, and queries
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-BATCH = 512
+#: Vectors handled at a time, and the widest beam of a search.
+BATCH, WIDEST = 512, 128
 
 
 class SmallWorld:
@@ -117,32 +120,38 @@ class SmallWorld:
         return np.concatenate(all_near), np.concatenate(all_likeness)
 
 
-def close_pairs(graph: SmallWorld, queries: np.ndarray, least: float, recall: float = 0.999, beam: int = 32, audit: int = 64) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of unit ``queries`` and of the graph's table whose cosine may reach ``least``.
+def _close(graph: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``queries`` and of the graph whose cosine is ``floor`` or more, as far as the beams reach.
+
+    A query's beam is doubled while all of it is that close. Beyond ``WIDEST`` a walk costs more than
+    comparing the query with every row of the graph, which is done instead and misses none.
+    """
+    rows, found, open_rows = [], [], np.arange(len(queries))
+    while len(open_rows) and beam <= WIDEST and beam < len(graph.vectors):
+        near, likeness = graph.search(queries[open_rows], beam)
+        close = likeness >= floor
+        full = close.all(axis=1)
+        i, j = np.nonzero(close & ~full[:, None])
+        rows.append(open_rows[i])
+        found.append(near[i, j])
+        open_rows, beam = open_rows[full], 2 * beam
+    i, j = np.nonzero(queries[open_rows] @ graph.vectors.T >= floor)
+    return np.concatenate([*rows, open_rows[i]]), np.concatenate([*found, j])
+
+
+def close_pairs(graph: SmallWorld, queries: np.ndarray, least: float, recall: float = 0.999, beam: int = 32,
+                audit: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of unit ``queries`` and of the graph's table whose cosine may reach ``least``, in blocks.
 
-    A query's beam is doubled while all of it is that close. On every so-many-th query the result is
-    compared with all rows; while it finds less than ``recall`` of them, all beams are doubled.
+    First the results of about ``audit`` queries are compared with all rows of the graph; while they
+    hold less than ``recall`` of the close ones, all beams are doubled.
     """
     floor = least - 1e-5  # the graph works in single precision; callers verify in double
-    sample = np.arange(0, len(queries), max(1, len(queries) // audit))
-    truth = queries[sample].astype(np.float32) @ graph.vectors.T >= floor
-    size = len(graph.vectors)
-    while True:
-        rows, found, open_rows, width = [], [], np.arange(len(queries)), beam
-        while len(open_rows):
-            if width >= size:
-                near = np.tile(np.arange(size), (len(open_rows), 1))
-                close = queries[open_rows].astype(np.float32) @ graph.vectors.T >= floor
-                wider = np.zeros(len(open_rows), dtype=bool)
-            else:
-                near, likeness = graph.search(queries[open_rows], width)
-                close = likeness >= floor
-                wider = close.all(axis=1)
-            i, j = np.nonzero(close & ~wider[:, None])
-            rows.append(open_rows[i])
-            found.append(near[i, j])
-            open_rows, width = open_rows[wider], 2 * width
-        i, j = np.concatenate([*rows, np.zeros(0, np.int64)]), np.concatenate([*found, np.zeros(0, np.int64)])
-        if beam >= size or np.isin(i, sample).sum() >= recall * truth.sum():
-            return i, graph.order[j]
+    queries = queries.astype(np.float32)
+    sample = queries[:: max(1, len(queries) // audit)]
+    truth = sum(int((sample[at: at + BATCH] @ graph.vectors.T >= floor).sum()) for at in range(0, len(sample), BATCH))
+    while beam <= WIDEST and sum(len(_close(graph, sample[at: at + BATCH], floor, beam)[0]) for at in range(0, len(sample), BATCH)) < recall * truth:
         beam *= 2
+    for at in range(0, len(queries), BATCH):
+        i, j = _close(graph, queries[at: at + BATCH], floor, beam)
+        yield i + at, graph.order[j]
