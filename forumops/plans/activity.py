@@ -3,9 +3,10 @@ binned-user report lines and one-row-per-account engagement summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumops.functions.times import epoch_ntz
 from forumops.operators import aggregates
 from forumops.operators.snapshot import current_users, drop_copies
 from forumops.sources import kv_text, sinks
@@ -147,3 +148,55 @@ def mean_reputation_per_bin_files(spark: SparkSession, paths: str | list[str]) -
     """Mean known reputation per bin of binned report files laid out one folder per bin."""
     lines = kv_text.read_lines_with_folder(spark, paths, folder_col="bin")
     return aggregates.average_per_bin(parse_binned_users(lines), "bin", "reputation", "mean_reputation")
+
+
+def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts of each cohort are active again in each later month.
+
+    An account is active in a month with a post or comment of its own; its cohort is its first
+    such month. Every month up to the last active one has a row, with ``n_active`` 0 where
+    nobody of the cohort came back. An account costs one row of its distinct months, however
+    much it wrote.
+    """
+    posts = read_table(spark, data_dir, "posts").select(F.col("OwnerUserId").alias("user"), "CreationDate")
+    comments = read_table(spark, data_dir, "comments").select(F.col("UserId").alias("user"), "CreationDate")
+    month = F.year("CreationDate") * 12 + F.month("CreationDate") - 1
+    accounts = posts.unionByName(comments).dropna().groupBy("user").agg(F.collect_set(month).alias("months"))
+    active = accounts.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n"))
+    cohorts = counts.groupBy("cohort").agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("active"))
+    last = counts.agg(F.max("month")).scalar()
+    rows = cohorts.select("cohort", "active", F.explode(F.sequence(F.col("cohort"), last)).alias("month"))
+    size = F.element_at("active", F.col("cohort"))
+    n_active = F.coalesce(F.try_element_at("active", F.col("month")), F.lit(0).cast("long"))
+    return rows.select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).alias("months_later"), size.alias("cohort_size"), n_active.alias("n_active"),
+        (n_active / size).alias("retention"))
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each account's posts and comments grouped into visits: a pause longer than the gap ends one.
+
+    Actions are first summed up by account and time slot of one gap's length. Actions in one slot
+    always share a session, so what is sorted per account is bounded by time, not by how much the
+    account wrote.
+    """
+    def actions(table: str, user: str, is_post: bool) -> DataFrame:
+        rows = drop_copies(read_table(spark, data_dir, table).select("Id", F.col(user).alias("user_id"), F.col("CreationDate").alias("at")))
+        return rows.dropna().select("user_id", "at", F.lit(is_post).alias("is_post"))
+
+    every = actions("posts", "OwnerUserId", True).unionByName(actions("comments", "UserId", False)).unionByName(
+        actions("comment_feed", "UserId", False))
+    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("at"))
+    length = F.lit(gap_seconds * 1_000_000).cast("long")
+    slots = every.groupBy("user_id", (micros - F.pmod(micros, length)).alias("slot")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"),
+        F.count_if("is_post").alias("posts"), F.count_if(~F.col("is_post")).alias("comments"))
+    in_time = Window.partitionBy("user_id").orderBy("slot")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("last").over(in_time), F.col("first"))
+    numbered = slots.withColumn("starts", F.coalesce(pause > length, F.lit(False)).cast("int")).withColumn(
+        "session", F.sum("starts").over(in_time))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("posts").alias("n_posts"), F.sum("comments").alias("n_comments")).drop("session")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forumops.functions.keys import user_key
 from forumops.functions.states import vocabulary_label
+from forumops.functions.xml import strip_lead
 from forumops.operators import aggregates
 from forumops.plans.comments import activity_report_lines
 from forumops.plans.users import counter_report_lines
@@ -107,3 +108,17 @@ def dump_users_per_state_report(spark: SparkSession, data_dir: str) -> DataFrame
 def run_dump_users_per_state_report(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write LF-terminated counter report lines."""
     sinks.write_lines(dump_users_per_state_report(spark, data_dir).withColumnRenamed("line", "value"), out_path, "\n")
+
+
+def export_raw_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute of the export's records exactly as written, entities still escaped.
+
+    For looking into an unknown or damaged export before typing it: cut-off and malformed records
+    count too. If a record names an attribute twice, its last value is returned.
+    """
+    lines = read_table(spark, data_dir, "dump_lines").where(strip_lead(F.col("line")).startswith("<row"))
+    attribute = '([A-Za-z0-9_]+)="([^"]+)"'
+    found = lines.select("file", "line_no", *[F.regexp_extract_all("line", F.lit(attribute), k).alias(c) for k, c in ((1, "names"), (2, "values"))])
+    each = found.select("file", "line_no", "names", F.posexplode(F.arrays_zip("names", "values")).alias("at", "one"))
+    again = F.array_contains(F.slice("names", F.col("at") + 2, F.size("names")), F.col("one.names"))
+    return each.where(~again).select("file", "line_no", F.col("one.names").alias("name"), F.col("one.values").alias("value"))

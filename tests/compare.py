@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("users", "posts", "comments", "dump_lines", "thread_lines", "bin_lines", "vocab_lines")
+TABLES = ("users", "posts", "comments", "comment_feed", "dump_lines", "thread_lines", "bin_lines", "vocab_lines")
 
 
 def data_root() -> str:
