@@ -3,7 +3,7 @@
 Candidates are ordered by descending length. A rotation by the singular vectors of all candidates
 moves most of every vector into its first components. By the Cauchy-Schwarz inequality the product
 over the first components plus the product of the two remaining lengths bounds an inner product from
-above; only candidates whose bound reaches a query's current k-th best score are multiplied in full.
+above; only candidates whose bound reaches a query's current k-th best score are multiplied further.
 """
 
 from __future__ import annotations
@@ -59,9 +59,16 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         open_rows = np.flatnonzero(q_norm * x_norm[at] + slack >= least)
         if not len(open_rows):
             break
-        bound = q[open_rows, :head] @ x[part, :head].T + q_rest[open_rows, None] * x_rest[None, part]
-        i, j = np.nonzero((bound + slack[open_rows, None] >= least[open_rows, None]) & (ids[None, part] != query_ids[open_rows, None]))
-        i, j = open_rows[i], j + at
+        sums = q[open_rows, :head] @ x[part, :head].T
+        need = (least - slack)[open_rows, None]
+        near = at + np.flatnonzero((sums + q_rest[open_rows, None] * x_rest[None, part] >= need).any(axis=0))
+        # Candidates within reach of some query get their remaining sums; pairs still in reach, whole-number products.
+        sums = sums[:, near - at] + q[open_rows, head:] @ x[near, head:].T
+        sums[ids[None, near] == query_ids[open_rows, None]] = -np.inf
+        if at == 0 and len(near) >= k:
+            need = np.maximum(need, np.partition(sums, -k, axis=1)[:, -k, None] - 2 * slack[open_rows, None])
+        i, j = np.nonzero((sums >= need) & (sums > -np.inf))
+        i, j = open_rows[i], near[j]
         exact = np.concatenate([np.einsum("nd,nd->n", queries[i[a: a + 65536]], vectors[j[a: a + 65536]]) for a in range(0, max(1, len(i)), 65536)])
         rows, found, scores = np.concatenate([rows, i]), np.concatenate([found, ids[j]]), np.concatenate([scores, exact])
         order = np.lexsort((found, -scores, rows))
