@@ -45,7 +45,7 @@ def answerer_authority(spark: SparkSession, data_dir: str, damping: float = 0.85
     ranked, moved = accounts.withColumn("authority", F.lit(1.0 / max(count, 1))), 1.0
     while count and moved > change:
         idle = ranked.where("n_out = 0").agg(F.sum("authority")).first()[0] or 0.0
-        passed = links.join(ranked.select(F.col("id").alias("asker"), (F.col("authority") / F.col("n_out")).alias("part")), "asker").groupBy(
+        passed = links.join(ranked.select(F.col("id").alias("asker"), F.try_divide("authority", "n_out").alias("part")), "asker").groupBy(
             F.col("user_id").alias("id")).agg(F.sum(F.col("part") * F.col("n")).alias("got"))
         now = (1 - damping) / count + damping * (F.coalesce("got", F.lit(0.0)) + idle / count)
         ranked = materialize(ranked.join(passed, "id", "left").select("id", "n_out", "n_in", now.alias("authority"), F.col("authority").alias("before")))
