@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumops.llm import language, length_buckets, minhash, repeated_text, text_quality
+from forumops.llm import byte_bpe, language, length_buckets, minhash, repeated_text, text_quality
 from forumops.runtime import store
 from forumops.sources.tables import read_table
 
@@ -37,8 +37,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The padded training batch of each document."""
-    return length_buckets.pack(docs, length_buckets.words_and_signs(F.col("text")))
+    """The padded training batch of each document, by its byte-pair tokens."""
+    vocabulary = byte_bpe.read_vocabulary(None, "byte_bpe_50k.json")
+    return length_buckets.pack(byte_bpe.count_tokens(docs, vocabulary), F.col("n_tokens"))
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumops.llm.byte_bpe import count_tokens, read_vocabulary
 from forumops.runtime import materialize
 from forumops.sources.tables import read_table
 
@@ -74,11 +75,7 @@ def pack(docs: DataFrame, length: Column, id_col: str = "doc_id", buckets: int =
         F.col("id").alias(id_col), "n_tokens", "padded_tokens", "bucket", F.floor((F.col("first") + F.col("place")) / rows).alias("batch"))
 
 
-def words_and_signs(text: Column) -> Column:
-    """The number of words and punctuation signs in a text, a fast measure of its tokens."""
-    return F.regexp_count(text, F.lit(r"\w+|[^\w\s]"))
-
-
-def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The padded training batch of every document."""
-    return pack(read_table(spark, data_dir, "documents"), words_and_signs(F.col("text")))
+def document_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded training batch of every document, by its byte-pair tokens."""
+    vocabulary = read_vocabulary(tokenizer_dir, "byte_bpe_50k.json")
+    return pack(count_tokens(read_table(spark, data_dir, "documents"), vocabulary), F.col("n_tokens"))

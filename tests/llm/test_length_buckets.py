@@ -1,8 +1,11 @@
 import itertools
+import os
 import random
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+import corpus_pipeline
 from forumops.llm import length_buckets
 
 
@@ -26,7 +29,7 @@ def test_batches_hold_every_row_within_the_budget(spark, monkeypatch):
     monkeypatch.setattr(length_buckets, "SHARD_ROWS", 100)
     texts = [None, "", "a b", "a b"] + ["x " * (k * k % 700) for k in range(1500)]
     docs = spark.createDataFrame([(k // 2, t, 1) for k, t in enumerate(texts)], "doc_id long, text string, bucket int")
-    rows = length_buckets.pack(docs, length_buckets.words_and_signs(F.col("text")), buckets=5, budget=512, step=4).collect()
+    rows = length_buckets.pack(docs, F.regexp_count("text", F.lit(r"\w+|[^\w\s]")), buckets=5, budget=512, step=4).collect()
     assert len(rows) == len(texts)
     assert sorted(r.n_tokens for r in rows) == sorted((t or "").count("x") or (t or "").count(" ") * 2 for t in texts)
     batches = {}
@@ -40,6 +43,21 @@ def test_batches_hold_every_row_within_the_budget(spark, monkeypatch):
         assert len(set(full[:-1])) <= 1 and full[-1] <= full[0]
 
 
+def test_lengths_are_the_tokens_of_whole_texts(spark, tmp_dir):
+    # Made-up texts; the first is an unbroken run of letters and digits, as in encoded files.
+    rnd = random.Random(4)
+    texts = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyzABCDEFGH0123456789", k=n)) for n in (30_000, 9000)] + ["It's unquestionably so. " * 300, "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    expected = {k: len(library.encode(t or "", add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    rows = length_buckets.document_batches(spark, tmp_dir).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == expected and expected[0] > 16_384
+    assert {r.doc_id for r in rows if r.bucket == -1} == {0}
+    packed = corpus_pipeline.training_batches(spark, docs, tmp_dir).collect()
+    assert sorted(packed) == sorted(rows)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert length_buckets.pack(docs, F.length("text")).collect() == []
