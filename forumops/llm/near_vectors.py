@@ -77,7 +77,9 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         every = np.unique(np.concatenate([own, ids]))
         asking, asked_for = np.searchsorted(every, own), np.searchsorted(every, ids)
         links, group, new = np.zeros(len(own), dtype=np.int64), np.arange(len(every)), []
-        for rows, near in close_pairs(graph, queries, least):
+        stands = np.full(len(every), -1)
+        stands[asked_for] = np.arange(len(ids))
+        for rows, near in close_pairs(graph, queries, stands[asking], least):
             for at in range(0, len(rows), PAIRS):
                 i, j = rows[at: at + PAIRS], near[at: at + PAIRS]
                 sure = (own[i] != ids[j]) & (np.einsum("nd,nd->n", queries[i], vectors[j]) >= least)

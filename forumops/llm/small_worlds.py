@@ -120,8 +120,9 @@ class SmallWorld:
         return np.concatenate(all_near), np.concatenate(all_likeness)
 
 
-def _close(graph: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``queries`` and of the graph whose cosine is ``floor`` or more, as far as the beams reach.
+def _close(graph: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``queries`` and of the graph whose cosine is ``floor`` or more, as far as the beams
+    reach, and the rows of ``queries`` that were compared with the whole graph.
 
     A query's beam is doubled while all of it is that close. Beyond ``WIDEST`` a walk costs more than
     comparing the query with every row of the graph, which is done instead and misses none.
@@ -136,22 +137,42 @@ def _close(graph: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> t
         found.append(near[i, j])
         open_rows, beam = open_rows[full], 2 * beam
     i, j = np.nonzero(queries[open_rows] @ graph.vectors.T >= floor)
-    return np.concatenate([*rows, open_rows[i]]), np.concatenate([*found, j])
+    return np.concatenate([*rows, open_rows[i]]), np.concatenate([*found, j]), open_rows
 
 
-def close_pairs(graph: SmallWorld, queries: np.ndarray, least: float, recall: float = 0.999, beam: int = 32,
+def _mean_recall(graph: SmallWorld, queries: np.ndarray, own: np.ndarray, floor: float, beam: int) -> float:
+    """The share of its close rows that a query's walk finds, without the query's own row.
+
+    It is averaged over the queries that have such rows, so that a large group counts no more than a
+    pair. Queries compared with the whole graph miss nothing and would hide the others: they are
+    left out. Without any query to judge by, the recall is 1.
+    """
+    shares = []
+    for at in range(0, len(queries), BATCH):
+        part, self_row = queries[at: at + BATCH], own[at: at + BATCH]
+        i, j, compared = _close(graph, part, floor, beam)
+        found = np.bincount(i[graph.order[j] != self_row[i]], minlength=len(part))
+        i, j = np.nonzero(part @ graph.vectors.T >= floor)
+        truth = np.bincount(i[graph.order[j] != self_row[i]], minlength=len(part))
+        truth[compared] = 0
+        shares.append(np.minimum(found, truth)[truth > 0] / truth[truth > 0])
+    shares = np.concatenate(shares) if shares else np.zeros(0)
+    return float(shares.mean()) if len(shares) else 1.0
+
+
+def close_pairs(graph: SmallWorld, queries: np.ndarray, own: np.ndarray, least: float, recall: float = 0.999, beam: int = 32,
                 audit: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of unit ``queries`` and of the graph's table whose cosine may reach ``least``, in blocks.
 
-    First the results of about ``audit`` queries are compared with all rows of the graph; while they
-    hold less than ``recall`` of the close ones, all beams are doubled.
+    ``own`` is each query's own row in the graph's table, or -1 if it has none. First about ``audit``
+    queries are compared with all rows of the graph; while their walks find less than ``recall`` of
+    the other close rows, averaged over these queries, all beams are doubled.
     """
     floor = least - 1e-5  # the graph works in single precision; callers verify in double
     queries = queries.astype(np.float32)
-    sample = queries[:: max(1, len(queries) // audit)]
-    truth = sum(int((sample[at: at + BATCH] @ graph.vectors.T >= floor).sum()) for at in range(0, len(sample), BATCH))
-    while beam <= WIDEST and sum(len(_close(graph, sample[at: at + BATCH], floor, beam)[0]) for at in range(0, len(sample), BATCH)) < recall * truth:
+    sample = slice(None, None, max(1, len(queries) // audit))
+    while beam <= WIDEST and _mean_recall(graph, queries[sample], own[sample], floor, beam) < recall:
         beam *= 2
     for at in range(0, len(queries), BATCH):
-        i, j = _close(graph, queries[at: at + BATCH], floor, beam)
+        i, j, _ = _close(graph, queries[at: at + BATCH], floor, beam)
         yield i + at, graph.order[j]

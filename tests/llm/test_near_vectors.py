@@ -23,6 +23,20 @@ def test_graph_finds_the_nearest():
     assert np.mean(found) >= 9.8
 
 
+def test_large_group_does_not_hide_missed_pairs():
+    group, pairs = clusters(5, 1, 1200, spread=0.01), clusters(6, 100, 2, spread=0.01)
+    vectors = np.concatenate([group, pairs])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    graph = small_worlds.SmallWorld(vectors)
+    # A made-up fault: no link leads to the second vector of any pair.
+    lost = (graph.order >= 1200) & (graph.order % 2 == 1)
+    for links in graph.layers:
+        links[lost[links] & (links >= 0)] = -1
+    found = {(int(a), int(b)) for i, j in small_worlds.close_pairs(graph, vectors, np.arange(1400), 0.98) for a, b in zip(i, j, strict=True)}
+    truth = set(zip(*(x.tolist() for x in np.nonzero(vectors @ vectors.T >= 0.98)), strict=True))
+    assert len(truth) > 1200 * 1200 and truth <= found
+
+
 def test_equals_comparison_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "SHARD_ROWS", 300)
     monkeypatch.setattr(near_vectors, "QUERY_ROWS", 250)
