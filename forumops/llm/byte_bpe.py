@@ -218,11 +218,6 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
         run, f"id {kind}, token_ids binary").withColumnRenamed("id", id_col)
 
 
-def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_tokens): how many ids ``encode`` gives each whole text."""
-    return encode(docs, vocabulary, id_col, text_col).select(id_col, (F.length("token_ids") / 4).cast("long").alias("n_tokens"))
-
-
 def decode(encoded: DataFrame, vocabulary: str, id_col: str = "doc_id") -> DataFrame:
     """(id, token_ids, text): the text of ids as ``encode`` packs them, special tokens included.
 

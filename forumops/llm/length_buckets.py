@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forumops.llm.byte_bpe import count_tokens, read_vocabulary
+from forumops.llm.byte_bpe import read_vocabulary
+from forumops.llm.word_tokens import count_tokens
 from forumops.runtime import materialize
 from forumops.sources.tables import read_table
 

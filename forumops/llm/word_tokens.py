@@ -1,9 +1,9 @@
-"""Token ids of whole texts by the tokenizers library, with recent words remembered.
+"""Token ids and counts of whole texts by the tokenizers library, with recent words remembered.
 
 No token of a lower-casing word tokenizer reaches across white space, so the ids of a text are those
 of its stretches between white space, one after another. The library's normaliser and word pattern cost
 more than its merging; stretches of plain Latin letters, digits and signs therefore go straight to
-the merging, and all others through the whole library.
+the merging, and all others through the whole library. Byte-level vocabularies are only counted here.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ import re
 import struct
 from functools import lru_cache
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forumops.llm.byte_bpe import letter_bytes
+from forumops.llm.byte_bpe import letter_bytes, words_of
 
-#: Stretches that one of a worker's two generations of remembered ones holds.
-REMEMBERED = 300_000
+#: Words that one of a worker's two generations of remembered ones holds.
+REMEMBERED = 700_000
 
 #: Lower-case Latin text whose parts do not depend on the version of the Unicode tables.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -50,10 +53,11 @@ class _Parts(_Recent):
         super().__init__()
         self.model = tokenizer.model
         self.letters = {b: letter for letter, b in letter_bytes().items()}
+        self.packed = [i.to_bytes(4, "little") for i in range(tokenizer.get_vocab_size())]
 
     def compute(self, part: str) -> bytes:
-        ids = [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.packed[t.id] for t in self.model.tokenize(letters)])
 
 
 class WordTokens(_Recent):
@@ -64,11 +68,13 @@ class WordTokens(_Recent):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.parts = _Parts(self.tokenizer)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts in which a special token may stand are left to the library.
+        self.special = re.compile("|".join(special) or "(?!)")
 
     def compute(self, stretch: bytes) -> bytes:
         text = stretch.decode()
-        if _PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+        if _PLAIN.fullmatch(text) and not self.special.search(text):
             return b"".join(map(self.parts.__getitem__, _PARTS.findall(text.lower())))
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -78,6 +84,47 @@ class WordTokens(_Recent):
         return b"".join(map(self.__getitem__, text.encode().split()))
 
 
+class WordCounts(_Recent):
+    """Maps a word with its leading space to the number of its tokens in a byte-level vocabulary."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__()
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = tokenizer.model
+        self.letters = {b: letter for letter, b in letter_bytes().items()}
+        special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+
+    def compute(self, word: str) -> int:
+        return len(self.model.tokenize(word.encode().decode("latin-1").translate(self.letters)))
+
+    def count(self, text: str) -> int:
+        """The tokens of a whole text; the string of a special token is one."""
+        runs = self.special.split(text)
+        return len(runs) - 1 + sum(sum(map(self.__getitem__, words)) for run in runs for words in words_of(run))
+
+
+@lru_cache(maxsize=2)
+def load_counts(vocabulary: str) -> WordCounts:
+    """One counter for each Python worker."""
+    return WordCounts(vocabulary)
+
+
+def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, n_tokens): the tokens of each whole text; null and empty texts have none.
+
+    ``vocabulary`` is the text of a byte-level tokenizer file. Other columns are not read.
+    """
+    def run(batches):
+        counts = load_counts(vocabulary)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([counts.count(t.as_py() or "") for t in batch["text"]], pa.int64())], ["id", "n_tokens"])
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        run, f"id {kind}, n_tokens long").withColumnRenamed("id", id_col)
+
+
 @lru_cache(maxsize=2)
 def load(vocabulary: str) -> WordTokens:
     """One encoder for each Python worker."""

@@ -58,6 +58,15 @@ def test_ids_equal_those_of_the_library():
         assert tokens.ids(text) == struct.pack(f"<{len(ids)}I", *ids), text
 
 
+def test_counts_equal_those_of_the_library(spark):
+    vocabulary = read_vocabulary(None, "byte_bpe_50k.json")
+    library, rnd = Tokenizer.from_str(vocabulary), random.Random(6)
+    texts = ODD + ["".join(rnd.choices("aeEst'’.,-;09éÉß½  \n\x85\xa0Ω<|>", k=rnd.randrange(40))) for _ in range(2000)]
+    docs = spark.createDataFrame([(k, t, 3) for k, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
+    for r in word_tokens.count_tokens(docs, vocabulary).collect():
+        assert r.n_tokens == len(library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids), texts[r.doc_id]
+
+
 def test_old_words_are_forgotten(monkeypatch):
     monkeypatch.setattr(word_tokens, "REMEMBERED", 3)
     vocabulary = read_vocabulary(None, "word_bpe_49k.json")
