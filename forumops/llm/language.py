@@ -107,13 +107,14 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 def identify(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``accepted`` added or replaced.
 
-    A text that is null or has no letter gets ``und``, score 0 and is not accepted, as does every
-    text if there is no model. Whole texts are read; nothing but the text is looked at.
+    A text that is null or has no letter gets ``und``, score 0 and is not accepted. Without a model,
+    every text gets ``und`` and score 0, and those with letters are accepted. Whole texts are read;
+    nothing but the text is looked at.
     """
     docs = docs.drop("lang_pred", "score", "accepted")
-    if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": F.lit(False)})
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+    if model is None:
+        return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "accepted": letters})
 
     def run(batches):
         for batch in batches:

@@ -2,10 +2,10 @@
 
 1. Each text becomes the set of its word runs and a signature of 128 minimum hashes. Texts with
    equal sets are one class from here on.
-2. Classes that share one of 21 bands of 6 minimum hashes are candidates. Every bucket hangs its
-   members on its smallest one; members whose signature shows some likeness to it form families
-   (connected components). Two texts above the threshold share about 8 buckets, so they miss a
-   common bucket with probability 0.00005 or less.
+2. Classes that share a band of minimum hashes are candidates. Bands are as long as the threshold
+   allows: two texts at the threshold share none with probability 0.0001 or less (at 85 %, 21 bands of
+   6 hashes). Every bucket hangs its members on its smallest one; members whose signature shows some
+   likeness to it form families (connected components).
 3. Families are compared in blocks of bounded size. Within a block, signatures are compared
    16 hashes at a time; a pair is dropped once the posterior probability that it reaches the
    threshold falls below ``miss``. Surviving pairs are verified on their full sets, unless links
@@ -30,9 +30,9 @@ from forumops.llm.text_bytes import mix, shingle_sets
 from forumops.runtime import materialize
 from forumops.sources.tables import read_table
 
-HASHES, BANDS, ROWS, BATCH = 128, 21, 6, 16
-#: Share of equal minimum hashes above which a text joins the family of a bucket's first text.
-LIKE = 0.4
+HASHES, BATCH = 128, 16
+#: Share of equal minimum hashes, of the threshold, above which a text joins the family of a bucket's first text.
+LIKE = 0.47
 #: Bytes of shingle sets, and texts, that one block of a family may hold.
 BLOCK_BYTES, BLOCK_TEXTS = 8 << 20, 512
 
@@ -49,6 +49,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def band_rows(threshold: float, miss: float) -> int:
+    """The most hashes in a band with which a pair at ``threshold`` shares no band with probability
+    ``miss`` at most."""
+    return max([r for r in range(1, HASHES + 1) if (1 - threshold**r) ** (HASHES // r) <= miss], default=1)
+
+
 @lru_cache(maxsize=16)
 def fewest_matches(threshold: float, miss: float) -> tuple[int, ...]:
     """For 16, 32, ... compared hashes, the fewest equal ones with which a pair stays.
@@ -70,15 +76,16 @@ def fewest_matches(threshold: float, miss: float) -> tuple[int, ...]:
 def plausible_pairs(left: np.ndarray, right: np.ndarray, threshold: float, miss: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of two signature tables that share a band and survive the sequential comparison, and
     their numbers of equal hashes."""
-    banded = np.zeros((len(left), len(right)), dtype=bool)
-    for b in range(0, BANDS * ROWS, ROWS):
+    banded, rows = np.zeros((len(left), len(right)), dtype=bool), band_rows(threshold, miss)
+    for b in range(0, HASHES // rows * rows, rows):
         same = left[:, b, None] == right[None, :, b]
-        for k in range(b + 1, b + ROWS):
+        for k in range(b + 1, b + rows):
             same &= left[:, k, None] == right[None, :, k]
         banded |= same
     i, j = np.nonzero(banded)
     equal = np.zeros(len(i), dtype=np.int64)
-    for step, least in enumerate(fewest_matches(threshold, miss)):
+    # Eight comparisons at a tenth of ``miss`` lose fewer pairs at the threshold than ``miss``.
+    for step, least in enumerate(fewest_matches(threshold, miss / 10)):
         batch = slice(step * BATCH, (step + 1) * BATCH)
         equal += (left[i, batch] == right[j, batch]).sum(axis=1)
         keep = equal >= least
@@ -144,8 +151,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = texts.where("n_shingles > 0").groupBy("key", "n_shingles").agg(F.min("id").alias("id"), F.min("signature").alias("signature"))
     classes = materialize(classes)
 
-    band = lambda b: F.xxhash64(F.lit(b), F.substring("signature", 4 * ROWS * b + 1, 4 * ROWS))
-    banded = classes.select("id", F.explode(F.array(*map(band, range(BANDS)))).alias("bucket"))
+    rows = band_rows(percent / 100, miss)
+    band = lambda b: F.xxhash64(F.lit(b), F.substring("signature", 4 * rows * b + 1, 4 * rows))
+    banded = classes.select("id", F.explode(F.array(*map(band, range(HASHES // rows)))).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     stars = banded.join(shared, "bucket").where("id <> head").select("id", "head").distinct()
 
@@ -153,7 +161,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for rows in batches:
             if len(rows):
                 a, b = (np.frombuffer(b"".join(rows[c]), dtype=np.uint32).reshape(-1, HASHES) for c in ("a", "b"))
-                yield rows.loc[(a == b).mean(axis=1) >= LIKE, ["id", "head"]]
+                yield rows.loc[(a == b).mean(axis=1) >= LIKE * percent / 100, ["id", "head"]]
 
     signed = stars.join(classes.select("id", F.col("signature").alias("a")), "id").join(
         classes.select(F.col("id").alias("head"), F.col("signature").alias("b")), "head")

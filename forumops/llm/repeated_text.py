@@ -19,15 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumops.llm.text_bytes import SubstringHashes, mix, text_blocks
+from forumops.llm.text_bytes import SubstringHashes, mix, text_blocks, words
 from forumops.runtime import store
 from forumops.sources.tables import read_table
 
-#: Bytes by which positions are chosen, and bytes of one text looked at together.
-GRAM, PIECE = 16, 1 << 18
+#: Bytes or words by which positions are chosen, and bytes of one text looked at together.
+GRAM_BYTES, GRAM_WORDS, PIECE = 16, 2, 1 << 18
 BUCKETS = 1 << 20
 
 
@@ -43,18 +43,18 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def chosen_positions(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
-    """The positions that windows of ``least`` bytes choose, for one block of texts.
+    """The positions that windows of ``least`` bytes, or word hashes, choose in one block of texts.
 
     ``ends`` has for each byte the end of its text. Returned are the first and last start of the
     windows of each chosen position, the hash of the bytes they all share, and the hash of all bytes
     they cover.
     """
-    width = least // 2
+    width, gram = least // 2, GRAM_WORDS if data.dtype == np.uint64 else GRAM_BYTES
     if len(data) < least:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     hashes = SubstringHashes(data)
-    starts = np.arange(len(data) - GRAM + 1)
-    grams = (hashes.sums[GRAM:] - hashes.sums[:-GRAM]) * hashes.inverse[: len(starts)] * np.uint64(0x9E3779B97F4A7C15)
+    starts = np.arange(len(data) - gram + 1)
+    grams = (hashes.sums[gram:] - hashes.sums[:-gram]) * hashes.inverse[: len(starts)] * np.uint64(0x9E3779B97F4A7C15)
     low = np.uint64(20)
     place = _sliding_least(grams >> low << low | starts.astype(np.uint64), width) & np.uint64((1 << 20) - 1)
     windows = np.flatnonzero(np.arange(least, len(data) + 1) <= ends[: len(data) - least + 1])
@@ -68,10 +68,19 @@ def chosen_positions(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np
     return first, last, shared.view(np.int64), covered.view(np.int64)
 
 
-def _pieces(column: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
+def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word, and the number of words before each text."""
+    starts, ends, firsts = words(data, offsets)
+    return SubstringHashes(data).of(starts, ends), firsts
+
+
+def _pieces(column: pa.Array, least: int, by_word: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, int]]:
     """Blocks of texts; a very long text comes in pieces that overlap by ``least`` - 1 bytes. Each has
-    the row and the text's end for each byte, and the place of its first byte in a long text."""
+    the row and the text's end for each byte, and the place of its first byte in a long text. With
+    ``by_word``, words take the place of bytes."""
     for row, _, data, offsets in text_blocks(column, PIECE):
+        if by_word:
+            data, offsets = _word_hashes(data, offsets)
         rows = np.repeat(np.arange(row, row + len(offsets) - 1), np.diff(offsets))
         ends = np.repeat(offsets[1:], np.diff(offsets))
         for at in range(0, max(1, len(data) - least + 1), PIECE):
@@ -79,9 +88,12 @@ def _pieces(column: pa.Array, least: int) -> Iterator[tuple[np.ndarray, np.ndarr
             yield data[part], rows[part], np.minimum(ends[part] - at, PIECE + least - 1), at
 
 
-def _cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[dict]]:
-    """What is left of a text, and the maximal removed runs."""
+def _cut(text: bytes, spans: list[tuple[int, int]], by_word: bool) -> tuple[bytes, list[dict]]:
+    """What is left of a text, and the maximal removed runs. Words go with the space after them."""
     runs: list[dict] = []
+    if by_word and spans:
+        starts = np.append(words(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))[0], len(text)).tolist()
+        spans = [(starts[a], starts[b]) for a, b in spans]
     for start, end in sorted(spans):
         if runs and start <= runs[-1]["end"]:
             runs[-1]["end"] = max(end, runs[-1]["end"])
@@ -99,11 +111,12 @@ def _holding(docs: DataFrame, id_col: str, ids: DataFrame, how: str = "left_semi
     return docs.join(F.broadcast(wanted), bucket == F.col("_bucket"), how)
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 400, by_word: bool = False) -> DataFrame:
     """``docs`` with ``kept`` and ``removed`` added or replaced.
 
     Every byte is removed that is covered by a string of ``least`` UTF-8 bytes which also starts
-    anywhere else in the table, in the same text or another one. ``kept`` (binary) has the remaining
+    anywhere else in the table, in the same text or another one. With ``by_word``, ``least`` counts
+    words between white space instead, whatever white space that is. ``kept`` (binary) has the remaining
     bytes, ``removed`` the maximal removed runs as (start, end) byte offsets. Null texts count as
     empty. Ids must be distinct longs.
     """
@@ -113,7 +126,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def choose(batches):
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
-            for data, rows, ends, at in _pieces(batch["text"], least):
+            for data, rows, ends, at in _pieces(batch["text"], least, by_word):
                 first, last, shared, covered = chosen_positions(data, ends, least)
                 begin = first if at else first - np.searchsorted(rows, rows[first]) if len(first) else first
                 yield pa.RecordBatch.from_arrays([pa.array(ids[rows[first]] if len(first) else first), pa.array(begin + at), pa.array((last - first).astype(np.int32)),
@@ -136,6 +149,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for k in range(batch.num_rows):
                 data = np.frombuffer(batch["text"][k].as_py().encode(), dtype=np.uint8)
+                if by_word:
+                    data, _ = _word_hashes(data, np.array([0, len(data)]))
                 found = batch["places"][k].values
                 starts, more = found.field("start").to_numpy(), found.field("more").to_numpy().astype(np.int64) + 1
                 at = np.repeat(starts, more) + np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more)
@@ -155,7 +170,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                cuts = [_cut((t or "").encode(), [(s["start"], s["end"]) for s in found or []])
+                cuts = [_cut((t or "").encode(), [(s["start"], s["end"]) for s in found or []], by_word)
                         for t, found in zip(part[text_col].to_pylist(), part["removed"].to_pylist(), strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], pa.array([c[0] for c in cuts], pa.binary()), pa.array([c[1] for c in cuts], part["removed"].type)],
@@ -166,11 +181,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.mapInArrow(cut, result.schema).unionByName(_holding(result, id_col, spans, "left_anti"))
 
 
-def whole_characters(data: str) -> Column:
-    """A column of UTF-8 bytes as text, without characters of which a cut left only a part."""
-    return F.replace(F.make_valid_utf8(F.col(data).cast("string")), F.lit("\ufffd"), F.lit(""))
-
-
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document stands elsewhere too, and a digest of the rest."""
     docs = without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))

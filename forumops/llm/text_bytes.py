@@ -46,13 +46,14 @@ def byte_values(seed: int, lower: bool) -> np.ndarray:
 
 
 class SubstringHashes:
-    """Hashes of substrings of one byte array: ``of(starts, ends)``."""
+    """Hashes of substrings of one array of bytes, or of 64-bit hashes: ``of(starts, ends)``."""
 
     def __init__(self, data: np.ndarray, seed: int = 0, lower: bool = False):
+        values = data if data.dtype == np.uint64 else byte_values(seed, lower)[data]
         size = 1 << max(16, int(len(data)).bit_length())
         power, self.inverse = _powers(seed, size)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(byte_values(seed, lower)[data] * power[: len(data)], out=self.sums[1:])
+        np.cumsum(values * power[: len(data)], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))

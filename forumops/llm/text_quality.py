@@ -47,17 +47,17 @@ class GradeModel:
 
 
 def fit(words: list[np.ndarray], runs: np.ndarray, grades: np.ndarray, epochs: int = 20, rate: float = 0.1,
-        shrink: float = 1e-3, lost: float = 0.003, seed: int = 1) -> GradeModel:
+        shrink: float = 1e-3, lost: float = 0.003, seen_in: int = 5, seed: int = 1) -> GradeModel:
     """Fit on texts' features and grades 0, 1, ...; every fifth text only sets the rejection.
 
-    Words in fewer than 1 % of the texts are ignored. ``lost`` is the share of the texts with the
+    Words in fewer than ``seen_in`` texts are ignored. ``lost`` is the share of the texts with the
     highest grade that rejection may cost.
     """
     rnd = np.random.default_rng(seed)
     order = rnd.permutation(len(grades))
     held, rest = (order[::5], np.delete(order, np.s_[::5])) if len(order) >= 50 else (order, order)
     seen = np.bincount(np.concatenate([words[i] for i in rest]), minlength=WORDS)
-    common = seen >= max(3, len(rest) // 100)
+    common = seen >= seen_in
     top = int(grades.max())
     weights, size = np.zeros(WORDS + runs.shape[1]), np.full(WORDS + runs.shape[1], 1e-4)
     thresholds, moved = np.linspace(-1, 1, top) if top > 1 else np.zeros(top), np.full(top, 1e-4)

@@ -23,8 +23,8 @@ def test_odd_texts_keep_their_other_columns(spark, sf001):
 
 
 def test_without_labels(spark):
-    docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "text", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
     assert language.train(docs) is None
-    row = language.identify(docs, None).first()
-    assert (row.lang_pred, row.score, row.accepted) == ("und", 0.0, False)
+    rows = sorted(language.identify(docs, None).collect())
+    assert [(r.lang_pred, r.score, r.accepted) for r in rows] == [("und", 0.0, True), ("und", 0.0, False), ("und", 0.0, False)]
     assert language.identify(docs.where(F.lit(False)), None).collect() == []

@@ -24,6 +24,17 @@ def test_large_family_in_several_blocks(spark, monkeypatch):
     check(spark, edited_copies(4, groups=2, copies=90), 3, 85)
 
 
+def test_no_link_is_lost_at_a_low_threshold(spark):
+    # Pairs of texts that share just over 60 % of their words.
+    texts = []
+    for k in range(400):
+        common, own = [f"c{k}w{i}" for i in range(61)], [[f"{side}{k}w{i}" for i in range(19)] for side in "ab"]
+        texts += [" ".join(common + o) for o in own]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = minhash.near_duplicates(docs, size=1, percent=60).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {k: k - k % 2 for k in range(len(texts))}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(docs).collect() == []
