@@ -1,7 +1,8 @@
 """From raw documents to training batches: language, quality, near duplicates, repeats, packing.
 
 Each stage takes the documents that the stage before it kept, written as Parquet in between, and all
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. The first stage drops null and empty texts, as texts
+without letters; repeated texts go with the near duplicates. Empty tables pass every stage.
 """
 
 from __future__ import annotations
@@ -9,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumops.llm import byte_bpe, language, length_buckets, minhash, repeated_text, text_quality
+from forumops.llm import byte_bpe, language, length_buckets, minhash, repeated_text, text_quality, word_tokens
 from forumops.runtime import store
 from forumops.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that look like no language of the corpus."""
+    """Drop documents without letters, and those that look like no language of the corpus. Without any
+    labelled document only the first are dropped."""
     return language.identify(docs, language.train(docs)).where("accepted").select(docs.columns)
 
 
@@ -31,15 +33,18 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that stand more than once; characters cut in half go too."""
-    cleaned = repeated_text.without_repeats(docs).withColumn("text", F.when(F.size("removed") == 0, F.col("text")).otherwise(repeated_text.whole_characters("kept")))
+    """Cut every copy of passages of 50 words or more that stand more than once, and drop documents of
+    which nothing is left."""
+    cleaned = repeated_text.without_repeats(docs, least=50, by_word=True).where(
+        (F.size("removed") == 0) | F.decode("kept", "UTF-8").rlike(r"\S"))
+    cleaned = cleaned.withColumn("text", F.when(F.size("removed") == 0, F.col("text")).otherwise(F.decode("kept", "UTF-8")))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The padded training batch of each document, by its byte-pair tokens."""
     vocabulary = byte_bpe.read_vocabulary(None, "byte_bpe_50k.json")
-    return length_buckets.pack(byte_bpe.count_tokens(docs, vocabulary), F.col("n_tokens"))
+    return length_buckets.pack(word_tokens.count_tokens(docs, vocabulary), F.col("n_tokens"))
 
 
 STAGES = [
