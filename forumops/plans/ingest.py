@@ -12,7 +12,7 @@ from forumops.functions.xml import strip_lead
 from forumops.operators import aggregates
 from forumops.plans.comments import activity_report_lines
 from forumops.plans.users import counter_report_lines
-from forumops.sources import sinks, xml_dump
+from forumops.sources import export_files, sinks, xml_dump
 from forumops.sources.tables import COMMENTS, POSTS, read_table
 from forumops.sources.tables import flat_schema
 
@@ -71,6 +71,19 @@ def run_ingest(spark: SparkSession, data_dir: str, entity: str, out_path: str) -
     return xml_dump.line_counts(staged).first().asDict()
 
 
+def ingest_export_files(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+    """Load a folder of export files into typed users, posts and comments tables below ``out_path`` and
+    return the rows of all three, columns of other tables NULL.
+
+    ``export_files`` has readers for each table, the quarantined lines and the counts per file.
+    """
+    export_files.load_export(spark, folder, out_path, DUMP_SCHEMAS)
+    tables = [export_files.read_loaded_table(spark, out_path, name, DUMP_SCHEMAS) for name in DUMP_SCHEMAS]
+    first = ["file", "Id", "CreationDate"]
+    rows = tables[0].unionByName(tables[1], allowMissingColumns=True).unionByName(tables[2], allowMissingColumns=True)
+    return rows.select(*first, *[c for c in rows.columns if c not in first])
+
+
 def _records(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     """Complete, well-formed record elements of the export, attributes typed (Id not required)."""
     c = classify_export(spark, data_dir, entity)
