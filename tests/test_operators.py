@@ -59,3 +59,20 @@ def test_lookup_join_equals_inner_join_on_unique_keys(spark):
     assert sorted(map(tuple, looked.collect())) == sorted(map(tuple, inner.select(*looked.columns).collect()))
     left = joins.lookup_join(comments, users, "UserId", "Id", "left", "user_")
     assert left.count() == 400
+
+
+def test_stored_merge_join_spreads_a_hot_key(spark):
+    # Key 3 has a third of all rows; key 4 is only on the left, key 5 only on the right.
+    left = spark.createDataFrame([(k, f"u{k}") for k in [*range(400), None]], "k int, name string").where("k <> 5 OR k IS NULL")
+    right = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 3).otherwise(F.col("id") % 500).cast("int").alias("k"), "id").where("k <> 4")
+    right = right.unionByName(spark.createDataFrame([(None, -1)], "k int, id long"))
+    before = {t.name for t in spark.catalog.listTables()}
+    for how in ("inner", "full"):
+        joined = joins.stored_merge_join(spark, left, right, "k", "k", 12, how, "l_", "r_")
+        assert joined.columns == ["l_k", "l_name", "r_k", "r_id"]
+        expected = joins.equi_join(left, right, "k", "k", how, "l_", "r_")
+        assert joined.exceptAll(expected).isEmpty() and expected.exceptAll(joined).isEmpty()
+    for name in {t.name for t in spark.catalog.listTables()} - before:
+        if name.startswith("right"):
+            sizes = [r["count"] for r in spark.table(name).groupBy(F.input_file_name()).count().collect()]
+            assert len(sizes) > 8 and max(sizes) < 2 * sum(sizes) / 12
