@@ -22,11 +22,14 @@ def current_users(users: DataFrame) -> DataFrame:
     return latest_per_key(users, "Id", "LastAccessDate")
 
 
-def drop_copies(df: DataFrame) -> DataFrame:
+def drop_copies(df: DataFrame, by: str | None = None) -> DataFrame:
     """Remove repeated copies of whole rows (tables whose rows sharing an id are copies).
 
+    With ``by``, a column in which copies agree, rows are shuffled by it alone: joins and groupings by
+    that column need no second shuffle. Use it where rows are wide and few are copies.
+
     Whole-row duplicates are removed by hash aggregation with a partial step per task;
     keeping the first row per id instead would need a sort-based aggregate for string
     columns, sorting every row with its text.
     """
-    return df.distinct()
+    return (df.repartition(by) if by else df).distinct()

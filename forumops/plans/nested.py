@@ -16,17 +16,17 @@ COMMENT_COLUMNS = COMMENTS.fieldNames()
 ANSWER_FIELDS = ["Id", "PostTypeId", "ParentId", "CreationDate", "Score", "Body", "OwnerUserId"]
 
 
-def _distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_copies(read_table(spark, data_dir, "posts"))
+def _posts(spark: SparkSession, data_dir: str, kind: int) -> DataFrame:
+    return read_table(spark, data_dir, "posts").filter(F.col("PostTypeId") == kind)
 
 
-def _distinct_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_copies(read_table(spark, data_dir, "comments"))
+def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drop_copies(read_table(spark, data_dir, "comments").filter(F.col("PostId").isNotNull()), "PostId")
 
 
 def posts_with_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct post with its comments nested, ascending by comment Id."""
-    return nesting.nest_children(_distinct_posts(spark, data_dir), _distinct_comments(spark, data_dir),
+    return nesting.nest_children(drop_copies(read_table(spark, data_dir, "posts"), "Id"), _comments(spark, data_dir),
                                  "Id", "PostId", "comments", COMMENT_COLUMNS)
 
 
@@ -37,10 +37,9 @@ def run_posts_with_comments(spark: SparkSession, data_dir: str, out_path: str) -
 
 def question_answer_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question with its comments, its answers and the comments on those answers."""
-    posts = _distinct_posts(spark, data_dir)
-    questions = posts.filter(F.col("PostTypeId") == 1)
-    answers = posts.filter((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull()).select(*ANSWER_FIELDS)
-    return nesting.nest_threads(questions, answers, _distinct_comments(spark, data_dir), ANSWER_FIELDS, COMMENT_COLUMNS)
+    questions = drop_copies(_posts(spark, data_dir, 1), "Id")
+    answers = drop_copies(_posts(spark, data_dir, 2).filter(F.col("ParentId").isNotNull()).select(*ANSWER_FIELDS), "ParentId")
+    return nesting.nest_threads(questions, answers, _comments(spark, data_dir), ANSWER_FIELDS, COMMENT_COLUMNS)
 
 
 def read_thread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +73,15 @@ def _joined_children(df: DataFrame, parent: str, xml: str, name: str) -> DataFra
 def export_threads_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested ``<post>`` document per question line: its comments, then its answers
     holding their own comments, all ascending by Id."""
-    posts = _distinct_posts(spark, data_dir)
-    comments = _distinct_comments(spark, data_dir).filter(F.col("PostId").isNotNull())
-    cxml = comments.select("Id", "PostId", F.concat(F.lit("<comment"), attributes(COMMENTS), F.lit("/>")).alias("x"))
+    cxml = _comments(spark, data_dir).select("Id", "PostId", F.concat(F.lit("<comment"), attributes(COMMENTS), F.lit("/>")).alias("x"))
     per_post = _joined_children(cxml, "PostId", "x", "c")
-    answers = posts.filter((F.col("PostTypeId") == 2) & F.col("ParentId").isNotNull())
+    answers = drop_copies(_posts(spark, data_dir, 2).filter(F.col("ParentId").isNotNull()), "Id")
     a = answers.join(per_post, answers["Id"] == per_post["_p"], "left").select(
         "Id", "ParentId",
         F.concat(F.lit("<post"), attributes(POSTS), F.lit(">"), F.coalesce(F.col("c"), F.lit("")),
                  F.lit("</post>")).alias("x"))
     per_question = _joined_children(a, "ParentId", "x", "a")
-    questions = posts.filter(F.col("PostTypeId") == 1)
+    questions = drop_copies(_posts(spark, data_dir, 1), "Id")
     q = (questions.join(per_post, questions["Id"] == per_post["_p"], "left").drop("_p")
          .join(per_question, questions["Id"] == per_question["_p"], "left"))
     return q.select(F.concat(F.lit("<post"), attributes(POSTS), F.lit(">"), F.coalesce(F.col("c"), F.lit("")),

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from test_queries_match_sql import BATCH, library_query
-from forumops.plans import pairs, posts
+from forumops.plans import nested, pairs, posts
 
 
 def plan(df, mode: str = "formatted") -> str:
@@ -51,3 +52,14 @@ def test_small_lookup_side_is_broadcast(spark, sf001):
     df = pairs.comments_with_user_lookup(spark, sf001)
     df.collect()
     assert "BroadcastHashJoin" in plan(df)
+
+
+@pytest.mark.parametrize("job, times", [(nested.posts_with_comments, 1), (nested.question_answer_threads, 2)])
+def test_wide_rows_are_shuffled_once(spark, sf001, job, times):
+    # Threads read the posts twice, as questions and as answers.
+    df = job(spark, sf001)
+    df.collect()
+    final = plan(df, "extended").split("== Initial Plan ==")[0].split("== Final Plan ==")[1]
+    # A reused exchange is printed behind the columns it is reused for.
+    dealt = re.findall(r"(?<!\], )Exchange hashpartitioning\((\w+)#\d+L, \d+\), REPARTITION_BY_COL", final)
+    assert [key for key in sorted(dealt) if key != "PostId"] == ["Id", "ParentId"][:times]
