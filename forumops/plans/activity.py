@@ -52,7 +52,7 @@ def binned_user_lines(binned: DataFrame) -> DataFrame:
 
 def run_user_activity_bins(spark: SparkSession, data_dir: str, out_path: str) -> dict[str, int]:
     """Write one folder of report lines per bin and return each bin's line count."""
-    return sinks.write_bins(binned_user_lines(user_activity_bins(spark, data_dir)), out_path, "bin", fmt="text")
+    return sinks.write_bins(binned_user_lines(user_activity_bins(spark, data_dir)), out_path, "bin", fmt="text", bins=(ABOVE, BELOW))
 
 
 def activity_cohort_reputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def run_reputation_threshold_bins(spark: SparkSession, data_dir: str, out_path:
                                   threshold: int = 5000) -> dict[str, int]:
     """Write one folder of report lines per bin."""
     return sinks.write_bins(binned_user_lines(reputation_threshold_bins(spark, data_dir, threshold)),
-                            out_path, "bin", fmt="text")
+                            out_path, "bin", fmt="text", bins=(ABOVE_REP, BELOW_REP))
 
 
 def parse_binned_users(lines: DataFrame, line_col: str = "line") -> DataFrame:

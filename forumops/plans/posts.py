@@ -82,7 +82,8 @@ def posts_by_tag_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_posts_by_tag_bins(spark: SparkSession, data_dir: str, out_path: str) -> dict[str, int]:
     """Write one folder per bin and return each bin's row count."""
-    return sinks.write_bins(posts_by_tag_bins(spark, data_dir), out_path, "bin")
+    bins = [*[f"{tag}-tag" for tag in BIN_TAGS], *BIN_KEYWORDS]
+    return sinks.write_bins(posts_by_tag_bins(spark, data_dir), out_path, "bin", bins=bins)
 
 
 def tag_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forumops.functions.xml import row_element
@@ -25,15 +27,20 @@ def write_kv_text(df: DataFrame, path: str, key: Column, value: Column, sep: str
     write_lines(df.select(kv_line(key, value, sep).alias("value")), path, line_sep, mode)
 
 
-def write_bins(df: DataFrame, path: str, bin_col: str, fmt: str = "parquet",
-               mode: str = "errorifexists") -> dict[str, int]:
+def write_bins(df: DataFrame, path: str, bin_col: str, fmt: str = "parquet", mode: str = "errorifexists",
+               bins: Sequence[str] | None = None) -> dict[str, int]:
     """Write one folder per distinct ``bin_col`` value and return the row count of each.
 
-    The counts are read back from the written folders, so the input is scanned once.
+    With ``bins``, all values that can occur, rows are counted while they are written. Without it, the
+    written folders are counted; for Parquet that reads file footers only.
     """
+    if bins is not None:
+        counted = Observation()
+        metrics = [F.count_if(F.col(bin_col) == value).alias(value) for value in bins]
+        df.observe(counted, *metrics).write.mode(mode).partitionBy(bin_col).format(fmt).save(path)
+        return {value: n for value, n in counted.get.items() if n}
     df.write.mode(mode).partitionBy(bin_col).format(fmt).save(path)
-    spark = df.sparkSession
-    written = spark.read.format(fmt).load(path)
+    written = df.sparkSession.read.format(fmt).load(path)
     return {str(r[bin_col]): r["count"] for r in written.groupBy(bin_col).count().collect()}
 
 

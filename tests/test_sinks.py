@@ -8,7 +8,7 @@ import os
 
 from tables import ts, write_tables
 from forumops.plans import activity, comments, pairs, users
-from forumops.sources import xml_dump
+from forumops.sources import sinks, xml_dump
 from forumops.sources.tables import COMMENTS
 
 
@@ -95,3 +95,10 @@ def test_binned_folders_read_back(spark, tmp_dir):
     got = {r["bin"]: r["mean_reputation"]
            for r in activity.mean_reputation_per_bin_files(spark, f"{tmp_dir}/*/part-*").collect()}
     assert got == {"aboveAverage": 10.0, "belowAverage": 5.0}
+
+
+def test_counts_taken_while_writing_equal_those_of_the_folders(spark, tmp_dir):
+    rows = spark.range(100).selectExpr("id", "CASE WHEN id % 10 < 3 THEN 'a' WHEN id % 10 < 9 THEN 'b' END AS bin")
+    assert sinks.write_bins(rows, f"{tmp_dir}/known", "bin", bins=("a", "b", "never")) == {"a": 30, "b": 60}
+    assert sinks.write_bins(rows, f"{tmp_dir}/found", "bin") == {"a": 30, "b": 60, "None": 10}
+    assert spark.read.parquet(f"{tmp_dir}/known").count() == 100
