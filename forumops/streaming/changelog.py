@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 _COMMITS = "batch_id long, attempt string"
 
 
-def read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_existing(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame | None:
     """A parquet table, or None if its path doesn't exist yet; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -32,6 +32,12 @@ def read_existing(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         return None
 
 
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that Spark's file sink appends to: the files of finished batches, empty before the first."""
+    rows = read_existing(spark, path, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt, then commit it."""
     table = table.rstrip("/")
@@ -60,6 +66,12 @@ def committed_batches(spark: SparkSession, table: str) -> list[str]:
     return sorted(f"{table}/batch_id={r['batch_id']:012d}/attempt={r['attempt']}" for r in chosen)
 
 
+def read_last_batch(spark: SparkSession, table: str, schema: T.StructType, before: int) -> DataFrame:
+    """The rows of the last committed batch before ``before``."""
+    paths = [p for p in committed_batches(spark, table) if p < f"{table.rstrip('/')}/batch_id={before:012d}"]
+    return spark.read.schema(schema).parquet(paths[-1]) if paths else spark.createDataFrame([], schema)
+
+
 def read_with_batch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Rows of the committed batches, with their ``batch_id``."""
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forumops.functions.times import epoch_ntz, hour_start
 from forumops.streaming import changelog
 from forumops.streaming.comments import comment_stream
+from forumops.streaming.loads import append_files
 from forumops.sources.tables import flat_schema
 
 WATERMARKED = flat_schema("window_start timestamp_ntz, window_end timestamp_ntz, n_comments bigint")
@@ -61,20 +62,20 @@ def run_hourly_counts_watermarked(spark: SparkSession, source: str, table: str,
                                   lateness: str = "1 hour", available_now: bool = True,
                                   glob: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
     df = hourly_counts_watermarked(comment_stream(spark, source, files_per_batch, glob=glob), lateness)
-    writer = (df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog.changelog_writer(table)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return append_files(df, table, checkpoint, available_now)
 
 
 def read_hourly_counts_watermarked(spark: SparkSession, table: str) -> DataFrame:
-    return changelog.read_all(spark, table, WATERMARKED)
+    return changelog.read_appended(spark, table, WATERMARKED)
 
 
 def high_water_before(spark: SparkSession, table: str, batch_id: int):
-    """The newest comment time over all batches before ``batch_id`` (None before any)."""
-    marks = changelog.read_with_batch(spark, f"{table}/marks", MARK)
-    return marks.filter(F.col("batch_id") < batch_id).agg(F.max("high_water")).first()[0]
+    """The newest comment time over all batches before ``batch_id`` (None before any).
+
+    Each batch stores the mark up to itself, so only the last one is read.
+    """
+    marks = changelog.read_last_batch(spark, f"{table}/marks", MARK, batch_id)
+    return marks.agg(F.max("high_water")).first()[0]
 
 
 def _flag_batch(table: str, lateness_seconds: int):

@@ -18,50 +18,44 @@ from forumops.streaming import changelog
 from forumops.sources.tables import flat_schema
 
 DUMP_LINES = flat_schema("file string, line_no bigint, line string")
-QUARANTINE = flat_schema("file string, line_no bigint, reason string")
+_LINE = flat_schema("file string, line_no bigint")
+_STATUS = flat_schema("reason string, status string")
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+def append_files(rows: DataFrame, table: str, checkpoint: str, available_now: bool, partitions: list[str] | None = None) -> StreamingQuery:
+    """Append a stream's finished rows to the Parquet table ``table`` by Spark's file sink."""
+    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).partitionBy(*(partitions or []))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start(table)
 
 
 def run_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str, schema: T.StructType,
                       prefix: str, files_per_batch: int = 1, available_now: bool = True,
                       glob: str | None = None) -> StreamingQuery:
-    """Parse export lines arriving as parquet files (file, line_no, line) into ``rows/`` and
-    ``quarantine/`` changelogs; the parse is the batch ingest's, batch by batch.
+    """Parse export lines arriving as parquet files (file, line_no, line) into the Parquet table
+    ``table``, with a folder for kept and one for quarantined lines; the parse is the batch ingest's.
 
-    Each batch is written under its batch id, replacing an earlier attempt, so a restart
-    after a stop neither loses nor repeats lines.
+    Spark's file sink lists the files of finished batches in the table, so a restart after a stop neither
+    loses nor repeats lines.
     """
     reader = spark.readStream.schema(DUMP_LINES).option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     lines = reader.parquet(source).filter(F.col("file").startswith(prefix))
-    cols = schema.fieldNames()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = xml_dump.classify_rows(batch, schema).persist()
-        try:
-            kept = classified.filter(F.col("status") == xml_dump.KEPT).select("file", "line_no", *cols)
-            changelog.write_batch(kept, f"{table}/rows", batch_id)
-            bad = classified.filter(F.col("status") == xml_dump.QUARANTINED).select("file", "line_no", "reason")
-            changelog.write_batch(bad, f"{table}/quarantine", batch_id)
-        finally:
-            classified.unpersist()
-
-    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _trigger(writer, available_now).start()
+    rows = xml_dump.classify_rows(lines, schema).filter(F.col("status") != xml_dump.SKIPPED)
+    return append_files(rows.select("file", "line_no", *schema.fieldNames(), "reason", "status"), table, checkpoint, available_now, ["status"])
 
 
 def read_ingested(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    typed = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())]
-                         + list(schema.fields))
-    return changelog.read_all(spark, f"{table}/rows", typed)
+    """The typed rows of the kept lines."""
+    stored = T.StructType(_LINE.fields + schema.fields + _STATUS.fields)
+    return changelog.read_appended(spark, table, stored).where(F.col("status") == xml_dump.KEPT).drop("reason", "status")
 
 
 def read_quarantined(spark: SparkSession, table: str) -> DataFrame:
-    return changelog.read_all(spark, f"{table}/quarantine", QUARANTINE)
+    """(file, line_no, reason) of the lines that could not be read."""
+    stored = T.StructType(_LINE.fields + _STATUS.fields)
+    return changelog.read_appended(spark, table, stored).where(F.col("status") == xml_dump.QUARANTINED).drop("status")
 
 
 def run_incremental_load(spark: SparkSession, source: str, table: str, checkpoint: str, key: str = "Id",
@@ -78,12 +72,11 @@ def run_incremental_load(spark: SparkSession, source: str, table: str, checkpoin
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     fresh = reader.parquet(source).dropDuplicates([key])
-    writer = fresh.writeStream.option("checkpointLocation", checkpoint).foreachBatch(changelog.changelog_writer(table))
-    return _trigger(writer, available_now).start()
+    return append_files(fresh, table, checkpoint, available_now)
 
 
 def read_loaded(spark: SparkSession, table: str, schema: T.StructType = COMMENTS) -> DataFrame:
-    return changelog.read_all(spark, table, schema)
+    return changelog.read_appended(spark, table, schema)
 
 
 _LOG_SCHEMA = "version long, kind string, path string"
