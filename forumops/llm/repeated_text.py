@@ -1,16 +1,14 @@
-"""Removal of long passages that occur more than once, judged byte by byte.
-
-A suffix array tells which substrings repeat, and prefix doubling builds it from the ranks of short
-prefixes. Sorting every position of a large corpus several times is out of reach, so two things
-are changed here while the results stay exact:
-
-* Only chosen positions are ranked. The windows of ``least`` bytes that start near each other share
-  the position with the smallest hash among their first ones. Equal windows choose the same
-  position, wherever they stand, so ranking the chosen positions (about one in a hundred) is enough.
-* Positions get the rank of a prefix of any length from a hash. Each round ranks pairs (rank so far,
-  rank of the longer context), and positions that have become unique drop out: first by the bytes
-  that all windows of a position share, then by all bytes that its windows cover. Windows that start
-  where contexts begin to differ are ranked one by one in a last round.
+"""Removal of long passages that occur more than once, judged byte by byte or word by word.
+
+A suffix array tells which substrings repeat, but sorting every position of a large corpus several
+times moves many times its size. Here only chosen positions are compared, by hashes; the results are exact:
+
+* The windows of ``least`` bytes that start near each other share the position with the smallest hash
+  among their first ones. Equal windows choose the same position, wherever they stand, so comparing
+  the chosen positions (about one in a hundred) is enough.
+* Three steps narrow them down. Positions drop out when the bytes that all their windows share occur
+  once. Positions whose windows cover equal bytes are settled together. Where equal contexts begin to
+  differ, the windows are compared one by one.
 """
 
 from __future__ import annotations
@@ -133,13 +131,13 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                   pa.array(shared), pa.array(covered)], ["id", "start", "more", "shared", "covered"])
 
     places = store(texts.where(F.octet_length("text") >= least).mapInArrow(choose, "id long, start long, more int, shared long, covered long"), "places")
-    # First round: positions whose windows have nothing in common with any other's drop out.
+    # First step: positions whose windows have nothing in common with any other's drop out.
     again = places.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
     places = store(places.join(again, "shared", "left_semi"), "places")
-    # Second round: equal contexts settle all of their windows.
+    # Second step: equal contexts settle all of their windows.
     contexts = store(places.groupBy("shared", "covered").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "more")).alias("one")), "contexts")
     settled = places.join(contexts.where("n > 1").select("shared", "covered"), ["shared", "covered"], "left_semi")
-    # Last round: a context that occurs once may still share some windows with different contexts.
+    # Last step: a context that occurs once may still share some windows with different contexts.
     mixed = contexts.groupBy("shared").agg(F.count("*").alias("kinds"), F.min("n").alias("n")).where("kinds > 1 and n = 1").select("shared")
     open_places = contexts.join(mixed, "shared", "left_semi").select("one.*", "shared", (F.col("n") == 1).alias("single"))
     by_text = open_places.groupBy("id").agg(F.collect_list(F.struct("start", "more", "shared", "single")).alias("places"))
