@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumops.functions.text import links, tag_names, words
+from forumops.functions.text import WHITESPACE_CLASS, links, tag_names, words
 from forumops.operators import aggregates, joins, layout, similarity
 from forumops.operators.snapshot import drop_copies
 from forumops.sources import sinks
@@ -172,3 +172,18 @@ def tag_favorite_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("tag").orderBy(F.col("FavoriteCount").desc_nulls_last(), F.col("Id").asc())
     return t.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select(
         "tag", F.col("Id").alias("question_id"), F.col("FavoriteCount").alias("favorite_count"))
+
+
+def copied_code_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(code, post_id, source_id): each post that holds a code block which an older post holds too, with
+    the oldest such post (ties by smaller Id).
+
+    White space is made even before blocks are compared. The oldest holder is found on digests, so code
+    is only moved once, to meet it; holders of very common code are combined before the shuffle.
+    """
+    found = F.regexp_extract_all("Body", F.lit(r"(?s)<pre(?:\s[^>]*)?><code>(.*?)</code>"), 1)
+    even = F.array_distinct(F.transform(found, lambda c: F.trim(F.regexp_replace(c, WHITESPACE_CLASS + "+", " "))))
+    blocks = _posts(spark, data_dir).select("Id", "CreationDate", F.explode(even).alias("code")).where("code <> ''").withColumn("digest", F.sha2("code", 256))
+    holders = blocks.groupBy("digest").agg(F.min(F.struct("CreationDate", "Id")).alias("oldest"), F.min("Id").alias("low"), F.max("Id").alias("high"))
+    copied = holders.where("low < high").select("digest", F.col("oldest.Id").alias("source_id"))
+    return blocks.join(copied, "digest").where("Id <> source_id").select("code", F.col("Id").alias("post_id"), "source_id").distinct()

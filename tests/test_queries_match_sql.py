@@ -8,10 +8,10 @@ import os
 import pytest
 
 from compare import diff, duckdb_rows
-from forumops.plans import activity, answerers, comments, ingest, nested, pairs, posts, quality, replies, users
+from forumops.plans import activity, answerers, comments, ingest, nested, pairs, posts, quality, replies, users, waits
 from forumops.plans.expected_sql import expected_sql
 
-MODULES = (activity, answerers, comments, ingest, nested, pairs, posts, quality, replies, users)
+MODULES = (activity, answerers, comments, ingest, nested, pairs, posts, quality, replies, users, waits)
 SQL = expected_sql()
 
 
