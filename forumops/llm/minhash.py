@@ -6,8 +6,8 @@
    allows: two texts at the threshold share none with probability 0.0001 or less (at 85 %, 21 bands of
    6 hashes). Every bucket hangs its members on its smallest one; members whose signature shows some
    likeness to it form families (connected components).
-3. Families are compared in blocks of bounded size. Within a block, signatures are compared
-   16 hashes at a time; a pair is dropped once the posterior probability that it reaches the
+3. Families are compared in blocks of bounded size, and between blocks only where candidates are not
+   connected yet. Signatures are compared 16 hashes at a time; a pair is dropped once the posterior probability that it reaches the
    threshold falls below ``miss``. Surviving pairs are verified on their full sets, unless links
    found before already connect them. Only links that connect something new leave the task, so
    the number of rows stays in proportion to the texts, not to the pairs.
@@ -22,7 +22,7 @@ from math import lgamma
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumops.llm.components import components
@@ -35,6 +35,8 @@ HASHES, BATCH = 128, 16
 LIKE = 0.47
 #: Bytes of shingle sets, and texts, that one block of a family may hold.
 BLOCK_BYTES, BLOCK_TEXTS = 8 << 20, 512
+#: Pairs by which a component of a large family is compared first; what they miss is found later.
+NEAREST = 16
 
 _A = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _B = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -108,8 +110,9 @@ class Sets:
         self.parent[self.find(x)] = self.find(y)
 
 
-def _links(ids: list[int], sets: list[np.ndarray], first: np.ndarray, percent: int, miss: float) -> Iterator[tuple[int, int]]:
-    """Links that connect the texts of one block, or with ``first`` mixed those of two blocks."""
+def _links(ids: list[int], labels: list[int], sets: list[np.ndarray], first: np.ndarray, percent: int, miss: float) -> Iterator[tuple[int, int]]:
+    """Links that connect the texts of one cell, or with ``first`` mixed those of its two sides. Texts
+    with equal labels count as connected already."""
     signatures = np.stack([signature(s) for s in sets])
     rows = [np.flatnonzero(first), np.flatnonzero(~first)]
     left, right = rows if len(rows[0]) and len(rows[1]) else (np.arange(len(ids)), np.arange(len(ids)))
@@ -117,7 +120,9 @@ def _links(ids: list[int], sets: list[np.ndarray], first: np.ndarray, percent: i
     i, j = left[i], right[j]
     once = (i < j) | (len(left) < len(ids))
     i, j, equal = i[once], j[once], equal[once]
-    joined = Sets(len(ids))
+    joined, seen = Sets(len(ids)), {}
+    for k, label in enumerate(labels):
+        joined.join(k, seen.setdefault(label, k))
     for k in np.argsort(-equal, kind="stable").tolist():
         a, b = int(i[k]), int(j[k])
         if joined.find(a) != joined.find(b):
@@ -127,6 +132,97 @@ def _links(ids: list[int], sets: list[np.ndarray], first: np.ndarray, percent: i
                 yield ids[a], ids[b]
 
 
+def compare(docs: DataFrame, places: DataFrame, size: int, percent: int, miss: float) -> DataFrame:
+    """Links (a, b) found among the texts that meet in a cell.
+
+    ``places`` has (id, label, cell, first, task): a text may be in several cells, and all cells of one
+    ``task`` are handled together.
+    """
+    columns = ["id", "label", "cell", "first", "task"]
+
+    def sets(batches):
+        for batch in batches:
+            shingles = pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), shingles], [*columns, "shingles"])
+
+    def link(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, cell in rows.groupby("cell", sort=False):
+            if len(cell) > 1:
+                own = [np.frombuffer(s, dtype=np.uint64) for s in cell["shingles"]]
+                found += _links(cell["id"].tolist(), cell["label"].tolist(), own, cell["first"].to_numpy(dtype=bool), percent, miss)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    full = docs.join(places, "id").select(*columns, "text").mapInArrow(sets, "id long, label long, cell long, first boolean, task long, shingles binary")
+    return materialize(full.groupBy("task").applyInPandas(link, "a long, b long"))
+
+
+def alike(pairs: DataFrame, classes: DataFrame, share: float) -> DataFrame:
+    """The ``pairs`` (id, head, ...) with at least ``share`` of their minimum hashes equal, and that share as ``equal``."""
+    names = pairs.columns
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                a, b = (np.frombuffer(b"".join(rows[c]), dtype=np.uint32).reshape(-1, HASHES) for c in ("a", "b"))
+                rows = rows[names].assign(equal=(a == b).mean(axis=1))
+                yield rows[rows["equal"] >= share]
+
+    signed = pairs.join(classes.select("id", F.col("signature").alias("a")), "id").join(
+        classes.select(F.col("id").alias("head"), F.col("signature").alias("b")), "head")
+    return signed.mapInPandas(keep, ", ".join(f"{c} long" for c in names) + ", equal double")
+
+
+def _parts(texts: Column, shingles: Column) -> Column:
+    """How many parts of bounded size some texts need."""
+    return F.greatest(F.ceil(F.greatest(shingles * 8 / BLOCK_BYTES, texts / BLOCK_TEXTS)), F.lit(1)).cast("int")
+
+
+def _labelled(members: DataFrame, banded: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member once for every bucket, with the component that ``links`` put it in and its size."""
+    known = members.join(components(links).select(F.col("node").alias("id"), F.col("component").alias("label")), "id", "left")
+    known = materialize(known.withColumn("label", F.coalesce("label", "id")))
+    weights = known.groupBy("label").agg(F.count("*").alias("weight"))
+    return materialize(known.join(weights, "label").join(banded, "id"))
+
+
+def links_between_blocks(docs: DataFrame, classes: DataFrame, members: DataFrame, banded: DataFrame, links: DataFrame,
+                         size: int, percent: int, miss: float) -> DataFrame:
+    """All links of large families, given those inside their blocks.
+
+    First, each component is compared with others that it shares buckets with, by the ``NEAREST`` pairs of
+    texts that are most alike, which joins most copies of one text. Then a text visits another block only if that holds a candidate in a larger component
+    than its own, so texts of the largest one stay where they are.
+    """
+    spots = _labelled(members, banded, links)
+    some = spots.groupBy("family", "bucket", "label").agg(F.min("id").alias("id"))
+    heads = some.groupBy("family", "bucket").agg(F.min(F.struct("label", "id")).alias("to"), F.count("*").alias("n")).where("n > 1")
+    pairs = some.join(heads, ["family", "bucket"]).where("label <> to.label").select(
+        "label", "id", F.col("to.id").alias("head")).distinct()
+    nearest = Window.partitionBy("label").orderBy(F.desc("equal"), "id", "head")
+    pairs = alike(pairs, classes, fewest_matches(percent / 100, miss / 10)[-1] / HASHES).withColumn("rank", F.row_number().over(nearest))
+    pairs = materialize(pairs.where(F.col("rank") <= NEAREST).select("id", "head"))
+    cell = F.xxhash64("id", "head").alias("cell")
+    ends = pairs.select("id", cell, F.lit(True).alias("first")).unionByName(pairs.select(F.col("head").alias("id"), cell, F.lit(False).alias("first")))
+    tasks = ends.join(members, "id").agg(_parts(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0)))).first()[0]
+    ends = ends.select("id", F.col("id").alias("label"), "cell", "first", F.pmod("cell", F.lit(tasks)).cast("long").alias("task"))
+    links = links.unionByName(compare(docs, ends, size, percent, miss))
+
+    spots = _labelled(members, banded, links).withColumn("own", F.struct("weight", "label"))
+    tops = materialize(spots.groupBy("family", "bucket", F.col("block").alias("at")).agg(F.max("own").alias("top")))
+    peaks = tops.groupBy("family", "bucket").agg(F.max("top").alias("peak"))
+    smaller = spots.join(peaks, ["family", "bucket"]).where(F.col("own") < F.col("peak"))
+    visits = smaller.join(tops, ["family", "bucket"]).where((F.col("at") != F.col("block")) & (F.col("own") < F.col("top")))
+    visits = materialize(visits.select("id", "label", "n_shingles", "family", "at").distinct())
+    parties = visits.groupBy("family", "at").agg(_parts(F.count("*"), F.sum("n_shingles")).alias("parties"))
+    visitors = visits.join(parties, ["family", "at"]).withColumns({"party": F.pmod(F.xxhash64("id"), "parties").cast("int"), "first": F.lit(False)})
+    residents = spots.select("id", "label", "family", F.col("block").alias("at")).distinct().join(parties, ["family", "at"]).withColumns(
+        {"party": F.explode(F.sequence(F.lit(0), F.col("parties") - 1)), "first": F.lit(True)})
+    cell = F.xxhash64("family", "at", "party")
+    met = [t.select("id", "label", cell.alias("cell"), "first", cell.alias("task")) for t in (visitors, residents)]
+    return links.unionByName(compare(docs, met[0].unionByName(met[1]), size, percent, miss))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                     percent: int = 80, miss: float = 1e-4) -> DataFrame:
     """(id, n_shingles, component_id, kept): one row per text; linked texts share a component.
@@ -157,47 +253,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = banded.groupBy("bucket").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
     stars = banded.join(shared, "bucket").where("id <> head").select("id", "head").distinct()
 
-    def alike(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            if len(rows):
-                a, b = (np.frombuffer(b"".join(rows[c]), dtype=np.uint32).reshape(-1, HASHES) for c in ("a", "b"))
-                yield rows.loc[(a == b).mean(axis=1) >= LIKE * percent / 100, ["id", "head"]]
-
-    signed = stars.join(classes.select("id", F.col("signature").alias("a")), "id").join(
-        classes.select(F.col("id").alias("head"), F.col("signature").alias("b")), "head")
-    families = components(signed.mapInPandas(alike, "id long, head long").withColumnsRenamed({"id": "a", "head": "b"}))
+    families = components(alike(stars, classes, LIKE * percent / 100).select(F.col("id").alias("a"), F.col("head").alias("b")))
     members = materialize(families.join(classes.select(F.col("id").alias("node"), "n_shingles"), "node"))
-    sizes = members.groupBy("component").agg(
-        F.ceil(F.greatest(F.sum("n_shingles") * 8 / BLOCK_BYTES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("blocks"),
-        F.sum("n_shingles").alias("total"))
-    spread = int((sizes.agg(F.sum("total")).first()[0] or 0) * 8 // BLOCK_BYTES) + 1
-    members = members.join(sizes, "component").select(
-        F.col("node").alias("id"), "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-
-    def sets(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["component"], batch["blocks"], batch["block"], pa.array([s.tobytes() for s in shingle_sets(batch["text"], size)], pa.binary())],
-                ["id", "component", "blocks", "block", "shingles"])
-
-    # A small family goes with others into one task's group; a large one meets in pairs of blocks.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    group = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(spread))).otherwise(F.xxhash64("component", low, high))
-    full = docs.join(members, "id").select("id", "component", "blocks", "block", "text").mapInArrow(
-        sets, "id long, component long, blocks int, block int, shingles binary")
-    paired = full.select("*", other).select("id", "component", "shingles", (F.col("block") <= F.col("other")).alias("first"),
-                                            low.alias("low"), high.alias("high"), group.alias("group"))
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, family in rows.groupby(["component", "low", "high"], sort=False):
-            if len(family) > 1:
-                own = [np.frombuffer(s, dtype=np.uint64) for s in family["shingles"]]
-                found += _links(family["id"].tolist(), own, family["first"].to_numpy(dtype=bool), percent, miss)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    linked = components(paired.groupBy("group").applyInPandas(link, "a long, b long"))
+    sizes = members.groupBy("component").agg(_parts(F.count("*"), F.sum("n_shingles")).alias("blocks"), F.sum("n_shingles").alias("total"))
+    total, most = sizes.agg(F.coalesce(F.sum("total"), F.lit(0)), F.max("blocks")).first()
+    members = members.join(sizes, "component").select(F.col("node").alias("id"), F.col("component").alias("family"), "n_shingles", "blocks",
+                                                      F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
+
+    # Small families share a task with others; each block of a large one has its own.
+    cell = F.xxhash64("family", "block")
+    task = F.when(F.col("blocks") == 1, F.pmod(cell, F.lit(total * 8 // BLOCK_BYTES + 1))).otherwise(cell)
+    links = compare(docs, members.select("id", F.col("id").alias("label"), cell.alias("cell"), F.lit(True).alias("first"), task.alias("task")), size, percent, miss)
+    if (most or 0) > 1:
+        links = links_between_blocks(docs, classes, materialize(members.where("blocks > 1")), banded, links, size, percent, miss)
+    linked = components(links)
     classes = classes.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "key", F.col("n_shingles").alias("n"), F.coalesce("component", "id").alias("component_id"))
     return texts.join(classes, (texts["key"] == classes["key"]) & (texts["n_shingles"] == classes["n"]), "left").select(

@@ -24,6 +24,28 @@ def test_large_family_in_several_blocks(spark, monkeypatch):
     check(spark, edited_copies(4, groups=2, copies=90), 3, 85)
 
 
+def test_texts_of_a_large_family_seldom_travel(spark, monkeypatch):
+    met = []
+
+    def counted(docs, places, *options):
+        met.append(places.count())
+        return compare(docs, places, *options)
+
+    compare = minhash.compare
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(minhash, "compare", counted)
+    check(spark, edited_copies(6, groups=1, copies=700), 3, 70)
+    # 35 blocks: comparing each with each would place every text 35 times.
+    assert len(met) == 3 and sum(met) < 5 * 700
+
+
+def test_families_of_unlike_texts_in_several_blocks(spark, monkeypatch):
+    # One half of each text is common to all, so they share buckets, but only some pairs are linked.
+    monkeypatch.setattr(minhash, "BLOCK_TEXTS", 15)
+    common = " ".join(f"c{k}" for k in range(150))
+    check(spark, [f"{common} {t}" for t in edited_copies(7, groups=40, copies=4, length=100)], 3, 85)
+
+
 def test_no_link_is_lost_at_a_low_threshold(spark):
     # Pairs of texts that share just over 60 % of their words.
     texts = []
