@@ -8,11 +8,9 @@ above; only candidates whose bound reaches a query's current k-th best score are
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumops.llm.vectors import is_usable, matrix
@@ -80,6 +78,28 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     return rows, found, scores
 
 
+def _level(length: Column) -> Column:
+    """Classes of similar length, at most about 1,500 for any data: -1 for 0, else 32 to each factor e."""
+    return F.when(length >= 1, F.floor(F.log(length) * 32)).otherwise(-1).cast("int")
+
+
+def length_blocks(counts: dict[int, int]) -> list[tuple[int, int, int]]:
+    """(level, first block, number of blocks) by descending level.
+
+    Neighbouring levels share their blocks until these have ``CANDIDATE_ROWS`` vectors; a level with very
+    many is dealt over several blocks.
+    """
+    spots, start, together, rows = [], 0, [], 0
+    for level in sorted(counts, reverse=True):
+        together.append(level)
+        rows += counts[level]
+        if rows >= CANDIDATE_ROWS or level == min(counts):
+            parts = rows // (2 * CANDIDATE_ROWS) + 1
+            spots += [(each, start, parts) for each in together]
+            start, together, rows = start + parts, [], 0
+    return spots
+
+
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """(query_id, rank, id, score): the ``k`` largest inner products of each query.
 
@@ -94,19 +114,16 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     rotation = _rotation(vectors, width)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))
     vectors = vectors.withColumn("length", length)
-    blocks, query_blocks = vectors.count() // CANDIDATE_ROWS + 1, queries.count() // QUERY_ROWS + 1
+    query_blocks = queries.count() // QUERY_ROWS + 1
     # Blocks by descending length: the first one gives every query a high score to beat.
-    cuts = vectors.approxQuantile("length", [1 - b / blocks for b in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
-    block = F.lit(len(cuts))
-    for b in reversed(range(len(cuts))):
-        block = F.when(F.col("length") >= cuts[b], b).otherwise(block)
+    vectors = vectors.withColumn("level", _level(F.col("length")))
+    spots = length_blocks({r[0]: r[1] for r in vectors.groupBy("level").count().collect()})
+    levels = F.broadcast(vectors.sparkSession.createDataFrame(spots, "level int, start int, parts int"))
     # Many equal lengths must not fill one block without bound.
-    vectors = vectors.select("id", "vector", block.alias("block"))
-    parts = {r[0]: r[1] // (2 * CANDIDATE_ROWS) + 1 for r in vectors.groupBy("block").count().collect()}
-    n_parts = F.element_at(F.create_map(*[F.lit(x) for pair in parts.items() for x in pair]), F.col("block"))
-    vectors = vectors.withColumns({"part": F.pmod(F.xxhash64("id"), n_parts).cast("int"), "least": F.lit(None).cast("long")})
-    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
-    columns = ["block", "part", "query_block", "id", "vector", "least"]
+    place = F.col("start") + F.pmod(F.xxhash64("id"), F.col("parts"))
+    vectors = vectors.join(levels, "level").select("id", "vector", place.cast("int").alias("block"), F.lit(None).cast("long").alias("least"))
+    queries = queries.select("id", "vector", length.alias("length"), F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"))
+    columns = ["block", "query_block", "id", "vector", "least"]
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         asked, given = rows[rows["least"].notna()], rows[rows["least"].isna()]
@@ -117,22 +134,25 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
                                          given["id"].to_numpy(), rotation, k, asked["least"].to_numpy())
         return pd.DataFrame({"query_id": ids[at], "id": near, "score": scores})
 
-    def meet(asked: DataFrame, wanted: Callable[[int], bool]) -> DataFrame:
-        """Each block of queries with each of the wanted blocks of candidates."""
-        spots = [F.struct(F.lit(b).alias("block"), F.lit(p).alias("part")) for b, n in sorted(parts.items()) if wanted(b) for p in range(n)]
-        asked = asked.withColumn("spot", F.explode(F.array(*spots))).select("spot.*", *columns[2:])
+    def meet(asked: DataFrame, start: int, end: Column) -> DataFrame:
+        """Each query with the blocks of candidates from ``start`` to before ``end``."""
+        asked = asked.where(end > start).withColumn("block", F.explode(F.sequence(F.lit(start), end - 1))).select(*columns)
         every = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-        given = vectors.where(F.col("block").isin([b for b in parts if wanted(b)])).withColumn("query_block", every).select(*columns)
-        return asked.unionByName(given).groupBy("block", "part", "query_block").applyInPandas(search, found)
+        given = vectors.where(F.col("block") < first if start == 0 else F.col("block") >= start).withColumn("query_block", every).select(*columns)
+        return asked.unionByName(given).groupBy("block", "query_block").applyInPandas(search, found)
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    lowest, first = F.lit(-(2**62)), min(parts)
-    results = materialize(meet(queries.withColumn("least", lowest), lambda b: b == first))
-    if len(parts) > 1:
+    lowest, first = F.lit(-(2**62)), spots[0][2]
+    results = materialize(meet(queries.withColumn("least", lowest), 0, F.lit(first)))
+    if spots[-1][1] > 0:
         ranked = results.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k)
         least = ranked.select(F.col("query_id").alias("id"), F.col("score").alias("least"))
-        asked = queries.join(least, "id", "left").withColumn("least", F.coalesce("least", lowest))
-        results = results.unionByName(meet(asked, lambda b: b != first))
+        # By the Cauchy-Schwarz inequality, vectors shorter than this can't reach the query's score.
+        shortest = F.when(F.col("least") > 0, _level(F.col("least") / F.col("length")) - 1).otherwise(-1)
+        asked = queries.join(least, "id", "left").withColumn("least", F.coalesce("least", lowest)).withColumn("shortest", shortest)
+        ends = [(level, max((start + parts for other, start, parts in spots if other >= level), default=0)) for level in range(-2, spots[0][0] + 1)]
+        ends = F.broadcast(vectors.sparkSession.createDataFrame(ends, "shortest int, end int"))
+        results = results.unionByName(meet(asked.join(ends, "shortest"), first, F.col("end")))
     return results.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
