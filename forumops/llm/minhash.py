@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from forumops.llm.components import components
 from forumops.llm.text_bytes import mix, shingle_sets
+from forumops.operators import bloom
 from forumops.runtime import materialize
 from forumops.sources.tables import read_table
 
@@ -35,6 +36,8 @@ HASHES, BATCH = 128, 16
 LIKE = 0.47
 #: Bytes of shingle sets, and texts, that one block of a family may hold.
 BLOCK_BYTES, BLOCK_TEXTS = 8 << 20, 512
+#: Bits for each id in a filter of wanted ids, and the most bits that such a filter may have.
+ID_BITS, MOST_BITS = 16, 1 << 27
 #: Pairs by which a component of a large family is compared first; what they miss is found later.
 NEAREST = 16
 
@@ -132,6 +135,13 @@ def _links(ids: list[int], labels: list[int], sets: list[np.ndarray], first: np.
                 yield ids[a], ids[b]
 
 
+def wanted(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose id is in ``ids``, and very few others. Neither texts nor signatures are moved
+    for it: a Bloom filter of the ids, of bounded size, goes to the tasks that read the rows."""
+    bits = min(max(ids.count() * ID_BITS, 1 << 10), MOST_BITS)
+    return bloom.bloom_filter_rows(rows, "id", bloom.build_bloom(ids, "id", bits, 4), bits, 4)
+
+
 def compare(docs: DataFrame, places: DataFrame, size: int, percent: int, miss: float) -> DataFrame:
     """Links (a, b) found among the texts that meet in a cell.
 
@@ -153,7 +163,8 @@ def compare(docs: DataFrame, places: DataFrame, size: int, percent: int, miss: f
                 found += _links(cell["id"].tolist(), cell["label"].tolist(), own, cell["first"].to_numpy(dtype=bool), percent, miss)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    full = docs.join(places, "id").select(*columns, "text").mapInArrow(sets, "id long, label long, cell long, first boolean, task long, shingles binary")
+    places = materialize(places)
+    full = wanted(docs, places).join(places, "id").select(*columns, "text").mapInArrow(sets, "id long, label long, cell long, first boolean, task long, shingles binary")
     return materialize(full.groupBy("task").applyInPandas(link, "a long, b long"))
 
 
@@ -168,8 +179,10 @@ def alike(pairs: DataFrame, classes: DataFrame, share: float) -> DataFrame:
                 rows = rows[names].assign(equal=(a == b).mean(axis=1))
                 yield rows[rows["equal"] >= share]
 
-    signed = pairs.join(classes.select("id", F.col("signature").alias("a")), "id").join(
-        classes.select(F.col("id").alias("head"), F.col("signature").alias("b")), "head")
+    pairs = materialize(pairs)
+    ends = wanted(classes.select("id", "signature"), pairs.select("id").unionByName(pairs.select(F.col("head").alias("id"))))
+    signed = pairs.join(ends.select("id", F.col("signature").alias("a")), "id").join(
+        ends.select(F.col("id").alias("head"), F.col("signature").alias("b")), "head")
     return signed.mapInPandas(keep, ", ".join(f"{c} long" for c in names) + ", equal double")
 
 

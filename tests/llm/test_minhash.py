@@ -65,3 +65,10 @@ def test_empty_table(spark):
 def test_fewest_matches_grows_with_the_number_compared():
     least = minhash.fewest_matches(0.85, 1e-4)
     assert len(least) == 8 and list(least) == sorted(least) and 0.5 < least[-1] / 128 < 0.85
+
+
+def test_only_wanted_texts_are_moved(spark):
+    docs = spark.range(20_000).selectExpr("id", "concat('text ', id) AS text")
+    ids = spark.range(0, 20_000, 100)
+    kept = {r.id for r in minhash.wanted(docs, ids).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 400
