@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,12 @@ def test_stored_merge_join_spreads_a_hot_key(spark):
         if name.startswith("right"):
             sizes = [r["count"] for r in spark.table(name).groupBy(F.input_file_name()).count().collect()]
             assert len(sizes) > 8 and max(sizes) < 2 * sum(sizes) / 12
+
+
+def test_all_pairs_store_in_few_bytes(spark, tmp_dir):
+    ids = spark.range(0, 21_000, 7)
+    pairs = joins.cross_pairs(ids.toDF("a"), ids.toDF("b"), F.col("a") != F.col("b"))
+    pairs.write.parquet(f"{tmp_dir}/pairs")
+    stored = spark.read.parquet(f"{tmp_dir}/pairs")
+    assert stored.count() == stored.distinct().count() == 3000 * 2999
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{tmp_dir}/pairs/*.parquet")) < 3000 * 2999 / 2
