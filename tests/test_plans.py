@@ -48,6 +48,12 @@ def test_similarity_join_has_no_product(spark, sf001):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_similarity_join_broadcasts_no_word_sets(spark, sf001):
+    df = posts.similar_post_pairs(spark, sf001)
+    df.collect()
+    assert "BroadcastHashJoin" not in plan(df)
+
+
 def test_small_lookup_side_is_broadcast(spark, sf001):
     df = pairs.comments_with_user_lookup(spark, sf001)
     df.collect()
