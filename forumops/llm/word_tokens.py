@@ -19,8 +19,9 @@ from tokenizers import Tokenizer
 
 from forumops.llm.byte_bpe import letter_bytes, words_of
 
-#: Words that one of a worker's two generations of remembered ones holds.
-REMEMBERED = 700_000
+#: Words that one of a worker's two generations of remembered ones holds, with their ids or only
+#: their counts. Counting often follows other steps in the same workers, so it leaves them more memory.
+REMEMBERED, COUNTED = 700_000, 200_000
 
 #: Lower-case Latin text whose parts do not depend on the version of the Unicode tables.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
@@ -34,11 +35,14 @@ class _Recent(dict):
         super().__init__()
         self.older: dict = {}
 
+    def most(self) -> int:
+        return REMEMBERED
+
     def __missing__(self, key):
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most():
             self.older = dict(self)
             self.clear()
         if len(key) < 64:
@@ -95,6 +99,9 @@ class WordCounts(_Recent):
         special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
 
+    def most(self) -> int:
+        return COUNTED
+
     def compute(self, word: str) -> int:
         return len(self.model.tokenize(word.encode().decode("latin-1").translate(self.letters)))
 

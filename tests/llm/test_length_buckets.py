@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from forumops.llm import length_buckets
+from forumops.llm import length_buckets, word_tokens
+from forumops.llm.byte_bpe import read_vocabulary
 
 
 def padding(lengths, counts, bounds):
@@ -61,3 +62,10 @@ def test_lengths_are_the_tokens_of_whole_texts(spark, tmp_dir):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert length_buckets.pack(docs, F.length("text")).collect() == []
+
+
+def test_counting_remembers_a_bounded_number_of_words():
+    counts = word_tokens.WordCounts(read_vocabulary(None, "byte_bpe_50k.json"))
+    for start in range(0, 450_000, 50_000):
+        counts.count(" ".join(str(n) for n in range(start, start + 50_000)))
+    assert len(counts) + len(counts.older) <= 400_000
