@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from forumops.runtime import materialize
 
+#: Links that one task handles, and the fewest tasks.
+TASK_LINKS, TASKS = 100_000, 8
+
 
 def _smallest(pairs: DataFrame) -> DataFrame:
     """Each ``u`` with the smallest of itself and its ``v``."""
@@ -23,17 +26,21 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps that hang neighbours on the smallest node in sight: first each node's
     larger neighbours, then its smaller ones. It ends, after about log(nodes) rounds, when every
     node hangs directly on its component's smallest. Each round is two aggregations and joins of
-    link rows; nothing is gathered by node, so a node with very many links is no special case.
+    link rows; nothing is gathered by node, so a node with very many links is no special case. The
+    number of tasks follows the links: with one for every shuffle partition, each round of a small
+    graph would leave more files than data.
     """
     edges = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     before = _fingerprint(edges)
+    tasks = before[0] // TASK_LINKS + TASKS
+    edges = edges.coalesce(tasks)
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = both.join(_smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct()
+        large = large.where("u <> v").coalesce(tasks).distinct().coalesce(tasks)
         least = _smallest(large)
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(small.unionByName(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
+        edges = materialize(small.unionByName(least.select("u", F.col("m").alias("v"))).where("u <> v").coalesce(tasks).distinct().coalesce(tasks))
         now = _fingerprint(edges)
         if now == before:
             break
