@@ -137,7 +137,9 @@ def _links(ids: list[int], labels: list[int], sets: list[np.ndarray], first: np.
 
 def wanted(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``rows`` whose id is in ``ids``, and very few others. Neither texts nor signatures are moved
-    for it: a Bloom filter of the ids, of bounded size, goes to the tasks that read the rows."""
+    for it: a Bloom filter of the ids, of bounded size, goes to the tasks that read the rows. An id may
+    stand in many places; it enters the filter once."""
+    ids = materialize(ids.select("id").distinct())
     bits = min(max(ids.count() * ID_BITS, 1 << 10), MOST_BITS)
     return bloom.bloom_filter_rows(rows, "id", bloom.build_bloom(ids, "id", bits, 4), bits, 4)
 

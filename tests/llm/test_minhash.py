@@ -72,3 +72,15 @@ def test_only_wanted_texts_are_moved(spark):
     ids = spark.range(0, 20_000, 100)
     kept = {r.id for r in minhash.wanted(docs, ids).collect()}
     assert kept >= set(range(0, 20_000, 100)) and len(kept) < 400
+
+
+def test_an_id_in_many_places_enters_the_filter_once(spark, monkeypatch):
+    repeats, build = [], minhash.bloom.build_bloom
+
+    def counted(ids, *rest):
+        repeats.append(ids.count() - ids.select("id").distinct().count())
+        return build(ids, *rest)
+
+    monkeypatch.setattr(minhash.bloom, "build_bloom", counted)
+    check(spark, edited_copies(4, groups=3, copies=8), 3, 85)
+    assert repeats and not any(repeats)
