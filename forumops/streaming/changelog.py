@@ -6,13 +6,16 @@ Each micro-batch writes the rows it produced into a new folder
 is never read, and a batch replayed after a failure (same input, same rows) cannot duplicate
 rows. Nothing is ever overwritten or deleted. Together with the query's checkpoint (offsets
 and state) this gives exactly-once results across stops and restarts. For keyed results the
-current table is the row of the highest batch for each key.
+current table is the row of the highest batch for each key, or, where batches hold what they
+add to a key, all of its rows merged.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,13 +41,15 @@ def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.createDataFrame([], schema) if rows is None else rows
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as a new attempt, then commit it."""
+def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
+    """Write one micro-batch's rows as a new attempt, then commit it. Returns the attempt's folder."""
     table = table.rstrip("/")
     attempt = uuid.uuid4().hex
-    df.write.parquet(f"{table}/batch_id={batch_id:012d}/attempt={attempt}")
+    path = f"{table}/batch_id={batch_id:012d}/attempt={attempt}"
+    df.write.parquet(path)
     spark = df.sparkSession
     spark.createDataFrame([(batch_id, attempt)], _COMMITS).write.mode("append").parquet(f"{table}/_commits")
+    return path
 
 
 def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -72,6 +77,27 @@ def read_last_batch(spark: SparkSession, table: str, schema: T.StructType, befor
     return spark.read.schema(schema).parquet(paths[-1]) if paths else spark.createDataFrame([], schema)
 
 
+def write_unseen(rows: DataFrame, keys: list[str], table: str, batch_id: int) -> DataFrame:
+    """Write the batch's rows whose ``keys`` no earlier batch of ``table`` had, one for each, and return them.
+
+    Only the keys of earlier batches are read, and joined like those of any table, so they needn't fit
+    into memory. A batch replayed after a failure finds the same rows again.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    earlier = [p for p in committed_batches(spark, table) if p < f"{table.rstrip('/')}/batch_id={batch_id:012d}"]
+    unseen = rows.dropDuplicates(keys)
+    if earlier:
+        def same(left, right):
+            return reduce(and_, (left[k].eqNullSafe(right[f"_{k}"]) for k in keys))
+
+        # A small batch is sent to the earlier keys, which then stay where they are.
+        stored = spark.read.schema(schema).parquet(*earlier).select(*keys)
+        arrived = rows.select(*(F.col(k).alias(f"_{k}") for k in keys))
+        known = stored.join(arrived, same(stored, arrived), "left_semi").select(*(F.col(k).alias(f"_{k}") for k in keys))
+        unseen = unseen.join(known, same(unseen, known), "left_anti")
+    return spark.read.schema(schema).parquet(write_batch(unseen, table, batch_id))
+
+
 def read_with_batch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Rows of the committed batches, with their ``batch_id``."""
     with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType()),
@@ -98,9 +124,13 @@ def _latest_base(spark: SparkSession, table: str):
     return (rows[0]["upto"], rows[0]["path"]) if rows else None
 
 
-def _current(spark: SparkSession, table: str, keys: list[str], schema: T.StructType,
+#: The keys whose latest row counts, or a function that merges the rows of each key.
+Keyed = list[str] | Callable[[DataFrame], DataFrame]
+
+
+def _current(spark: SparkSession, table: str, keys: Keyed, schema: T.StructType,
              upto: int | None = None) -> DataFrame:
-    """Latest row per key over the latest base and the committed batches after it (up to
+    """One row per key over the latest base and the committed batches after it (up to
     ``upto`` when given)."""
     df = read_with_batch(spark, table, schema)
     if upto is not None:
@@ -110,17 +140,19 @@ def _current(spark: SparkSession, table: str, keys: list[str], schema: T.StructT
         done, path = base
         rows = spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(done).cast("long"))
         df = rows.unionByName(df.filter(F.col("batch_id") > done))
+    if callable(keys):
+        return keys(df.drop("batch_id"))
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
 
 
-def read_current(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The latest version of each key: the row from its highest batch, starting from the latest
-    compacted base when there is one."""
+def read_current(spark: SparkSession, table: str, keys: Keyed, schema: T.StructType) -> DataFrame:
+    """The current version of each key: the row from its highest batch, or its rows merged, starting
+    from the latest compacted base when there is one."""
     return _current(spark, table, keys, schema)
 
 
-def compact_changelog(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> int | None:
+def compact_changelog(spark: SparkSession, table: str, keys: Keyed, schema: T.StructType) -> int | None:
     """Fold the committed batches into a base holding the current row per key, so later reads
     start from it instead of every batch since the stream began. Safe while the stream runs:
     batches committed after the fold stay outside the base. Returns the last batch folded in."""

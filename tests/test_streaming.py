@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from forumops.sources.tables import COMMENTS, USERS
 from forumops.streaming import comments as sc
-from forumops.streaming import lateness, loads
+from forumops.streaming import changelog, lateness, loads
 
 
 def _comment(i, user, when, post=1, name=None):
@@ -169,3 +171,26 @@ def test_uncommitted_and_replayed_attempts(spark, tmp_dir):
     # A write that stopped before its commit entry: data present, never read.
     rows.write.parquet(f"{table}/batch_id={1:012d}/attempt=unfinished")
     assert changelog.read_all(spark, table, schema).count() == 1
+
+
+@pytest.mark.parametrize("start, read", [(sc.run_comment_activity, sc.read_comment_activity), (sc.run_post_activity, sc.read_post_activity),
+                                         (sc.run_hourly_counts, sc.read_hourly_counts)])
+def test_counted_ids_are_not_held_in_memory(spark, tmp_dir, start, read):
+    src = f"{tmp_dir}/src"
+    for b in BATCHES:
+        _arrive(spark, src, b)
+    query = start(spark, src, f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+    assert read(spark, f"{tmp_dir}/out").count() > 0
+
+
+def test_a_replayed_batch_finds_the_same_unseen_rows(spark, tmp_dir):
+    def unseen(ids, batch_id):
+        rows = spark.createDataFrame([(i,) for i in ids], "Id bigint")
+        return sorted((r["Id"] for r in changelog.write_unseen(rows, ["Id"], f"{tmp_dir}/ids", batch_id).collect()), key=str)
+
+    assert unseen([1, 2, 2, None], 0) == [1, 2, None]
+    for _ in range(2):
+        assert unseen([2, 3, None, 3], 1) == [3]
+    assert unseen([1, 3, 4], 2) == [4]
